@@ -145,3 +145,106 @@ def approx_served_reads(spark, tables_dir):
 
 def approx_quality_percentiles(spark, tables_dir):
     return sketches.approx_quality_percentiles(lake_rows(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) stating what the batch read queries return, over
+# the input tables registered as views under their own names. Tests compare the
+# queries with it.
+
+
+def utf8_text_sql(col: str) -> str:
+    """SQL decoding a binary column as UTF-8, or byte by byte with U+FFFD for every
+    non-ASCII byte when the whole value is not valid UTF-8 (stray bytes in ASCII text)."""
+    byte = f"('0x' || substr(hex({col}), 2 * i + 1, 2))::INTEGER"
+    return (
+        f"CASE WHEN {col} IS NULL THEN NULL ELSE coalesce(try(decode({col})), "
+        f"array_to_string(list_transform(range(octet_length({col})), "
+        f"lambda i: CASE WHEN {byte} < 128 THEN chr({byte}) ELSE chr(65533) END), '')) END"
+    )
+
+
+# One CTE chain shared by the read queries: distinct messages, decoded, parsed,
+# scored, labelled and dated, before the gate.
+SCORED_MESSAGES_SQL = f"""
+WITH msg AS (
+    SELECT topic, "partition", "offset", any_value("timestamp") AS "timestamp",
+           any_value(value) AS value
+    FROM read_messages GROUP BY topic, "partition", "offset"
+), decoded AS (
+    SELECT topic, "partition", "offset", "timestamp", {utf8_text_sql("value")} AS raw_fastq
+    FROM msg
+), parsed AS (
+    SELECT *, string_split(raw_fastq, chr(10))[1] AS read_id,
+           string_split(raw_fastq, chr(10))[2] AS dna_sequence,
+           string_split(raw_fastq, chr(10))[4] AS quality_string
+    FROM decoded
+), scored AS (
+    SELECT *,
+        CASE WHEN quality_string IS NULL OR length(quality_string) = 0 THEN 0.0
+             ELSE list_sum(list_transform(string_split(quality_string, ''), lambda c: unicode(c) - 33))
+                  / length(quality_string) END AS quality_score,
+        CASE WHEN contains(dna_sequence, 'TGTCGATGG') THEN 'BRCA1_DEL_AG'
+             WHEN contains(dna_sequence, 'CCTCTAACC') THEN 'BRCA2_INS_T'
+             WHEN contains(dna_sequence, 'GTGGAGCAC') THEN 'EGFR_L858R'
+             WHEN contains(dna_sequence, 'TAGCTACAG') THEN 'BRAF_V600E'
+             WHEN contains(dna_sequence, 'GCTTTTTG') THEN 'FUSION_EML4_ALK'
+             WHEN contains(dna_sequence, 'CGGAGGAG') THEN 'FUSION_TMPRSS2_ETV1'
+             ELSE 'NONE' END AS mutation_detected,
+        CAST(timezone('UTC', "timestamp") AS DATE) AS processing_date
+    FROM parsed
+), lake AS (
+    SELECT topic, "partition", "offset", "timestamp", read_id, dna_sequence, quality_string,
+           quality_score, mutation_detected, processing_date
+    FROM scored WHERE quality_score >= 30
+)
+"""
+
+DECODE_PAYLOAD_SQL = SCORED_MESSAGES_SQL + 'SELECT topic, "partition", "offset", "timestamp", raw_fastq FROM decoded'
+
+PARSE_READS_SQL = (
+    SCORED_MESSAGES_SQL + 'SELECT topic, "partition", "offset", read_id, dna_sequence, quality_string FROM parsed'
+)
+
+SCORE_READS_SQL = SCORED_MESSAGES_SQL + 'SELECT topic, "partition", "offset", quality_score FROM scored'
+
+QUALITY_GATE_SQL = (
+    SCORED_MESSAGES_SQL + 'SELECT topic, "partition", "offset", read_id, quality_score FROM scored '
+    "WHERE quality_score >= 30"
+)
+
+CLASSIFY_READS_SQL = SCORED_MESSAGES_SQL + 'SELECT topic, "partition", "offset", mutation_detected FROM scored'
+
+PROCESSING_DATE_SQL = SCORED_MESSAGES_SQL + 'SELECT topic, "partition", "offset", processing_date FROM scored'
+
+QC_READS_SQL = SCORED_MESSAGES_SQL + "SELECT * FROM lake"
+
+HEADER_TAP_SQL = (
+    SCORED_MESSAGES_SQL + 'SELECT topic, "partition", "offset", "timestamp", '
+    "CASE WHEN raw_fastq IS NULL THEN NULL ELSE split_part(raw_fastq, chr(10), 1) END AS read_id FROM decoded"
+)
+
+QC_REJECTS_SQL = (
+    SCORED_MESSAGES_SQL + 'SELECT topic, "partition", "offset", "timestamp", read_id, raw_fastq, quality_score '
+    "FROM scored WHERE quality_score < 30"
+)
+
+QC_RUN_SUMMARY_SQL = (
+    SCORED_MESSAGES_SQL
+    + """SELECT count(*) AS n_messages,
+       count(*) FILTER (WHERE quality_score >= 30) AS n_passed,
+       count(*) FILTER (WHERE quality_score < 30) AS n_rejected,
+       count(*) FILTER (WHERE quality_score >= 30 AND mutation_detected <> 'NONE') AS n_findings,
+       count(DISTINCT read_id) FILTER (WHERE quality_score >= 30) AS n_passed_ids,
+       avg(quality_score) FILTER (WHERE quality_score >= 30) AS mean_quality
+FROM scored"""
+)
+
+SERVING_CELL_TEXT_SQL = (
+    SCORED_MESSAGES_SQL + 'SELECT topic, "partition", "offset", read_id, mutation_detected AS mutation, '
+    "CAST(quality_score AS VARCHAR) AS quality, strftime(processing_date, '%Y-%m-%d') AS date FROM lake"
+)
+
+MUTATION_ONLY_FEED_SQL = (
+    SCORED_MESSAGES_SQL + 'SELECT topic, "partition", "offset", read_id, quality_score, mutation_detected, '
+    "processing_date FROM lake WHERE mutation_detected <> 'NONE'"
+)
