@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phredflow import tables
 from phredflow.operators import cohort
-from phredflow.plans.serving import scan
+from phredflow.plans.serving import SERVING_SCAN_SQL_CTE, scan
 
 
 def manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,3 +37,71 @@ def patient_priority_alerts(spark, tables_dir):
 
 def cohort_prevalence(spark, tables_dir):
     return cohort.cohort_prevalence(matched(spark, tables_dir))
+
+
+# Reference SQL (DuckDB dialect) stating what the patient queries return, over the
+# input tables registered as views under their own names. Tests compare the
+# queries with it.
+MATCHED_READS_SQL_CTE = (
+    SERVING_SCAN_SQL_CTE
+    + """, manifest AS (
+    SELECT DISTINCT read_id, patient_id FROM read_manifest WHERE patient_id IS NOT NULL
+), matched AS (
+    SELECT m.patient_id, s.* FROM served s JOIN manifest m ON s.read_id = m.read_id
+), matched_findings AS (
+    SELECT * FROM matched WHERE mutation NOT IN ('NONE', 'Unknown')
+), profile AS (
+    SELECT patient_id, count(*) AS total_reads,
+           count(*) FILTER (WHERE mutation NOT IN ('NONE', 'Unknown')) AS pathogenic_reads,
+           avg(quality) AS mean_quality,
+           coalesce(string_agg(DISTINCT mutation, ',' ORDER BY mutation)
+                    FILTER (WHERE mutation NOT IN ('NONE', 'Unknown')), '') AS mutations
+    FROM matched GROUP BY patient_id
+)
+"""
+)
+
+PATIENT_PROFILE_SQL = MATCHED_READS_SQL_CTE + "SELECT * FROM profile"
+
+PATIENT_LABEL_COUNTS_SQL = (
+    MATCHED_READS_SQL_CTE + "SELECT patient_id, mutation, count(*) AS n_reads FROM matched_findings "
+    "GROUP BY patient_id, mutation"
+)
+
+UNMATCHED_SERVED_READS_SQL = (
+    MATCHED_READS_SQL_CTE + "SELECT * FROM served s WHERE NOT EXISTS "
+    "(SELECT 1 FROM manifest m WHERE m.read_id = s.read_id)"
+)
+
+PATIENT_PRIORITY_ALERTS_SQL = (
+    MATCHED_READS_SQL_CTE
+    + """SELECT patient_id, CAST(rank AS INTEGER) AS rank, read_id, mutation, quality, date
+FROM (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY date DESC, read_id) AS rank
+      FROM matched_findings)
+WHERE rank <= 3"""
+)
+
+COHORT_PREVALENCE_SQL = (
+    MATCHED_READS_SQL_CTE
+    + """SELECT mutation, count(DISTINCT patient_id) AS n_patients, count(*) AS n_reads,
+       count(DISTINCT patient_id) / (SELECT count(*) FROM profile) AS share
+FROM matched_findings GROUP BY mutation"""
+)
+
+GENE_CORRELATION_SQL = (
+    MATCHED_READS_SQL_CTE
+    + """, labels(label) AS (
+    VALUES ('BRCA1_DEL_AG'), ('BRCA2_INS_T'), ('EGFR_L858R'), ('BRAF_V600E'),
+           ('FUSION_EML4_ALK'), ('FUSION_TMPRSS2_ETV1')
+), counts AS (
+    SELECT p.patient_id, l.label,
+           (SELECT count(*) FROM matched m WHERE m.patient_id = p.patient_id AND m.mutation = l.label) AS n
+    FROM profile p CROSS JOIN labels l
+)
+SELECT a.label AS mutation_a, b.label AS mutation_b,
+       count(*) FILTER (WHERE a.n > 0 AND b.n > 0) AS patients_both,
+       CASE WHEN count(*) < 2 OR var_pop(a.n) = 0 OR var_pop(b.n) = 0 THEN NULL ELSE corr(a.n, b.n) END
+           AS correlation
+FROM counts a JOIN counts b ON a.patient_id = b.patient_id AND a.label < b.label
+GROUP BY a.label, b.label"""
+)

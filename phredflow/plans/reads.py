@@ -248,3 +248,111 @@ MUTATION_ONLY_FEED_SQL = (
     SCORED_MESSAGES_SQL + 'SELECT topic, "partition", "offset", read_id, quality_score, mutation_detected, '
     "processing_date FROM lake WHERE mutation_detected <> 'NONE'"
 )
+
+# Header fields of every distinct scored message, for the QC reports.
+HEADER_FIELDS_SQL_CTE = (
+    SCORED_MESSAGES_SQL
+    + """, headed AS (
+    SELECT *, split_part(read_id, ' ', 1) AS header FROM scored
+), fielded AS (
+    SELECT *, string_split(substr(header, 2), ':') AS f,
+           starts_with(header, '@') AND len(string_split(substr(header, 2), ':')) = 7 AS ok
+    FROM headed
+), reported AS (
+    SELECT *,
+        CASE WHEN ok THEN f[1] END AS instrument,
+        CASE WHEN ok AND regexp_matches(f[2], '^-?[0-9]+$') THEN TRY_CAST(f[2] AS INTEGER) END AS run,
+        CASE WHEN ok THEN f[3] END AS flowcell,
+        CASE WHEN ok AND regexp_matches(f[4], '^-?[0-9]+$') THEN TRY_CAST(f[4] AS INTEGER) END AS lane,
+        CASE WHEN strpos(read_id, ' ') > 0 AND contains(substr(read_id, strpos(read_id, ' ') + 1), ':')
+             THEN string_split(substr(read_id, strpos(read_id, ' ') + 1), ':')[-1] END AS barcode
+    FROM fielded
+)
+"""
+)
+
+DAILY_QC_REPORT_SQL = (
+    SCORED_MESSAGES_SQL
+    + """SELECT processing_date AS day, count(*) AS n_messages,
+       count(*) FILTER (WHERE quality_score < 30) AS n_rejected,
+       count(*) FILTER (WHERE quality_score < 30) / count(*) AS reject_rate,
+       count(*) FILTER (WHERE quality_score >= 30 AND mutation_detected <> 'NONE') AS n_findings,
+       avg(quality_score) FILTER (WHERE quality_score >= 30) AS mean_quality
+FROM scored GROUP BY processing_date"""
+)
+
+LANE_QUALITY_SQL = (
+    HEADER_FIELDS_SQL_CTE
+    + """SELECT instrument, run, flowcell, lane, count(*) AS n_reads,
+       count(*) FILTER (WHERE quality_score >= 30) AS n_passed, avg(quality_score) AS mean_quality
+FROM reported GROUP BY instrument, run, flowcell, lane"""
+)
+
+BARCODE_QUALITY_SQL = (
+    HEADER_FIELDS_SQL_CTE
+    + """SELECT flowcell, barcode, count(*) AS n_reads,
+       count(*) FILTER (WHERE quality_score >= 30) AS n_passed, avg(quality_score) AS mean_quality
+FROM reported GROUP BY flowcell, barcode"""
+)
+
+INSTRUMENT_DAILY_QUALITY_SQL = (
+    HEADER_FIELDS_SQL_CTE
+    + """SELECT instrument, processing_date AS day, count(*) AS n_reads,
+       count(*) FILTER (WHERE quality_score < 30) AS n_rejected,
+       count(*) FILTER (WHERE quality_score < 30) / count(*) AS reject_rate,
+       avg(quality_score) AS mean_quality
+FROM reported GROUP BY instrument, processing_date"""
+)
+
+LATE_ROWS_SQL = """
+WITH msg AS (
+    SELECT topic, "partition", "offset", any_value("timestamp") AS "timestamp"
+    FROM read_messages GROUP BY topic, "partition", "offset"
+), ordered AS (
+    SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+    FROM msg
+)
+SELECT topic, "partition", "offset", "timestamp", prior_max,
+       epoch_us(prior_max) - epoch_us("timestamp") AS lateness_us
+FROM ordered WHERE epoch_us(prior_max) - epoch_us("timestamp") > 3600000000
+"""
+
+PANEL_SCREEN_SQL = (
+    SCORED_MESSAGES_SQL
+    + """, entries AS (
+    SELECT DISTINCT panel_id, label, motif, priority FROM motif_panels WHERE active
+), hits AS (
+    SELECT l.topic, l."partition", l."offset", e.panel_id, e.label
+    FROM lake l JOIN entries e ON contains(l.dna_sequence, e.motif)
+    QUALIFY row_number() OVER (PARTITION BY l.topic, l."partition", l."offset", e.panel_id
+                               ORDER BY e.priority, e.label) = 1
+), labelled AS (
+    SELECT p.panel_id, coalesce(h.label, 'NONE') AS label
+    FROM lake l CROSS JOIN (SELECT DISTINCT panel_id FROM entries) p
+    LEFT JOIN hits h ON h.topic = l.topic AND h."partition" = l."partition" AND h."offset" = l."offset"
+                    AND h.panel_id = p.panel_id
+)
+SELECT panel_id, label, count(*) AS n_reads FROM labelled GROUP BY panel_id, label"""
+)
+
+REPEATED_READ_IDS_SQL = (
+    SCORED_MESSAGES_SQL
+    + """, latest AS (
+    SELECT read_id, mutation_detected AS served_mutation FROM lake
+    QUALIFY row_number() OVER (
+        PARTITION BY read_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC, topic DESC) = 1
+)
+SELECT g.read_id, g.n_rows, g.n_days, g.n_labels, latest.served_mutation
+FROM (SELECT read_id, count(*) AS n_rows, count(DISTINCT processing_date) AS n_days,
+             count(DISTINCT mutation_detected) AS n_labels
+      FROM lake GROUP BY read_id HAVING count(*) >= 2) g
+JOIN latest ON latest.read_id = g.read_id"""
+)
+
+MUTATION_PATTERNS_SQL = (
+    SCORED_MESSAGES_SQL
+    + """SELECT processing_date, mutation_detected, count(*) AS n_reads,
+       count(*) / sum(count(*)) OVER (PARTITION BY processing_date) AS share
+FROM lake GROUP BY processing_date, mutation_detected"""
+)
