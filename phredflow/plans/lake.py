@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from phredflow.operators.qc import qc_text_transform
-from phredflow.plans.reads import bus, lake_rows
+from phredflow.plans.reads import QC_READS_SQL, SCORED_MESSAGES_SQL, bus, lake_rows, utf8_text_sql
 from phredflow.sources import lake
 from phredflow.session import run_folder
 
@@ -29,3 +29,22 @@ def lake_sql(spark: SparkSession, tables_dir: str, start_date: str = "2026-03-09
     path = f"{run_folder(spark, 'lake_sql')}/lake"
     lake.write_lake(lake_rows(spark, tables_dir), path)
     return lake.lake_label_summary(spark, path, start_date, end_date)
+
+
+# Reference SQL (DuckDB dialect) stating what the lake jobs return, over the input
+# tables registered as views under their own names. Tests compare the jobs with it.
+RAW_ARCHIVE_SQL = f"""
+SELECT topic, "partition", "offset", any_value("timestamp") AS "timestamp", any_value("key") AS message_key,
+       any_value({utf8_text_sql("value")}) AS raw_fastq,
+       CAST(timezone('UTC', any_value("timestamp")) AS DATE) AS archive_date
+FROM read_messages GROUP BY topic, "partition", "offset"
+"""
+
+LAKE_BACKFILL_SQL = QC_READS_SQL
+
+LAKE_SQL_SQL = (
+    SCORED_MESSAGES_SQL
+    + """SELECT mutation_detected, count(*) AS n_reads, avg(quality_score) AS mean_quality
+FROM lake WHERE processing_date BETWEEN DATE '2026-03-09' AND DATE '2026-03-15'
+GROUP BY mutation_detected"""
+)

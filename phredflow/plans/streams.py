@@ -15,6 +15,8 @@ from phredflow.sources import bus, fastq_files, lake
 from phredflow.sources.serving_store import ServingTable
 from phredflow.streaming import queries
 from phredflow.operators.qc import qc_transform
+from phredflow.plans.reads import HEADER_TAP_SQL, QC_READS_SQL, SCORED_MESSAGES_SQL
+from phredflow.plans.serving import SERVING_REBUILD_SQL
 
 ONCE = {"availableNow": True}
 
@@ -122,3 +124,53 @@ __all__ = [
     "stream_header_tap",
     "stream_source",
 ]
+
+
+# Reference SQL (DuckDB dialect) stating what the streaming jobs leave behind once
+# the whole input is consumed, over the input tables registered as views under
+# their own names. Windowed results are stated for the input read as one batch:
+# only windows ending at or before the greatest timestamp minus the one-hour delay
+# are closed. Tests compare the jobs with it.
+READ_QC_STREAM_SQL = QC_READS_SQL
+
+LAKE_APPEND_SQL = QC_READS_SQL
+
+SERVING_UPSERT_SQL = SERVING_REBUILD_SQL
+
+STREAM_SOURCE_SQL = (
+    'SELECT DISTINCT "key", value, topic, "partition", "offset", "timestamp", "timestampType" FROM read_messages'
+)
+
+STREAM_HEADER_TAP_SQL = HEADER_TAP_SQL
+
+DUAL_SINK_FANOUT_SQL = (
+    SCORED_MESSAGES_SQL + "SELECT 'lake' AS sink, count(*) AS n_rows FROM lake "
+    "UNION ALL SELECT 'serving' AS sink, count(DISTINCT read_id) AS n_rows FROM lake"
+)
+
+_CLOSED_WINDOWS_SQL_CTE = """, windowed AS (
+    SELECT *, date_trunc('day', timezone('UTC', "timestamp")) AS window_start FROM scored
+), closed AS (
+    SELECT * FROM windowed
+    WHERE window_start + INTERVAL 1 DAY
+          <= (SELECT timezone('UTC', max("timestamp")) - INTERVAL 1 HOUR FROM msg)
+), metrics AS (
+    SELECT window_start, window_start + INTERVAL 1 DAY AS window_end, count(*) AS n_reads,
+           count(*) FILTER (WHERE quality_score < 30) AS n_rejected,
+           count(*) FILTER (WHERE quality_score >= 30 AND mutation_detected <> 'NONE') AS n_pathogenic,
+           avg(quality_score) FILTER (WHERE quality_score >= 30) AS mean_quality
+    FROM closed GROUP BY window_start
+)
+"""
+
+LIVE_METRICS_SQL = SCORED_MESSAGES_SQL + _CLOSED_WINDOWS_SQL_CTE + "SELECT * FROM metrics"
+
+ANOMALY_ALERTS_SQL = (
+    SCORED_MESSAGES_SQL + _CLOSED_WINDOWS_SQL_CTE + "SELECT window_start, n_reads, n_rejected / n_reads AS reject_rate "
+    "FROM metrics WHERE n_reads >= 20 AND n_rejected / n_reads > 0.2"
+)
+
+LIVE_MUTATION_COUNTS_SQL = (
+    SCORED_MESSAGES_SQL + _CLOSED_WINDOWS_SQL_CTE + "SELECT window_start, mutation_detected, count(*) AS n_reads "
+    "FROM closed WHERE quality_score >= 30 GROUP BY window_start, mutation_detected"
+)

@@ -21,12 +21,16 @@ RECORD_SCHEMA = "path string, record_no bigint, read_id string, dna_sequence str
 REJECT_COLUMNS = ["path", "n_lines", "n_records", "leftover", "first_line"]
 
 
-@pandas_udf("binary")
-def gunzip(content: pd.Series) -> pd.Series:
+def _gunzip_batch(content: pd.Series) -> pd.Series:
     """Decompress gzip content (all members of a multi-member file)."""
     return content.map(lambda b: None if b is None else gzip.decompress(b))
 
 
+def gunzip(content):
+    """Column of decompressed bytes; an Arrow-batched UDF built when first used."""
+    return pandas_udf(_gunzip_batch, "binary")(content)
+
+
 def file_text(files: DataFrame) -> DataFrame:
     """Add `text`: file content as UTF-8, gunzipped first when the path ends in .gz."""
     is_gz = F.col("path").endswith(".gz")

@@ -13,7 +13,9 @@ def _value(v):
         if v.tzinfo is not None:
             v = v.astimezone(timezone.utc).replace(tzinfo=None)
         return v
-    if isinstance(v, bool) or isinstance(v, (str, date, bytes, bytearray)):
+    if isinstance(v, (bytearray, memoryview)):
+        return bytes(v)
+    if isinstance(v, bool) or isinstance(v, (str, date, bytes)):
         return v
     if isinstance(v, (int, float)) or hasattr(v, "__float__"):
         f = float(v)

@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from conftest import tables_dir
-from phredflow.plans import cohort, reads, serving
+from phredflow.plans import cohort, lake, reads, serving, streams
 from rows import assert_same_rows, spark_rows
 
 CASES = {
@@ -53,6 +53,18 @@ CASES = {
     "patient_priority_alerts": (cohort.patient_priority_alerts, cohort.PATIENT_PRIORITY_ALERTS_SQL),
     "cohort_prevalence": (cohort.cohort_prevalence, cohort.COHORT_PREVALENCE_SQL),
     "gene_correlation": (cohort.gene_correlation, cohort.GENE_CORRELATION_SQL),
+    "read_qc_stream": (streams.read_qc_stream, streams.READ_QC_STREAM_SQL),
+    "lake_append": (streams.lake_append, streams.LAKE_APPEND_SQL),
+    "serving_upsert": (streams.serving_upsert, streams.SERVING_UPSERT_SQL),
+    "stream_source": (streams.stream_source, streams.STREAM_SOURCE_SQL),
+    "stream_header_tap": (streams.stream_header_tap, streams.STREAM_HEADER_TAP_SQL),
+    "dual_sink_fanout": (streams.dual_sink_fanout, streams.DUAL_SINK_FANOUT_SQL),
+    "live_metrics": (streams.live_metrics, streams.LIVE_METRICS_SQL),
+    "anomaly_alerts": (streams.anomaly_alerts, streams.ANOMALY_ALERTS_SQL),
+    "live_mutation_counts": (streams.live_mutation_counts, streams.LIVE_MUTATION_COUNTS_SQL),
+    "raw_archive": (lake.raw_archive, lake.RAW_ARCHIVE_SQL),
+    "lake_backfill": (lake.lake_backfill, lake.LAKE_BACKFILL_SQL),
+    "lake_sql": (lake.lake_sql, lake.LAKE_SQL_SQL),
 }
 
 _connections = {}
