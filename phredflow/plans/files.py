@@ -24,7 +24,14 @@ FILE_QC_COLUMNS = [
 
 
 def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.schema(schemas.LANDED_FILE).parquet(tables.table_path(tables_dir, tables.FASTQ_FILES))
+    """Landed files, one row per path.
+
+    Repeated paths are looked for on the path column alone, so file contents are
+    shuffled only when a repeat actually exists.
+    """
+    files = spark.read.schema(schemas.LANDED_FILE).parquet(tables.table_path(tables_dir, tables.FASTQ_FILES))
+    repeated = files.groupBy("path").count().filter(F.col("count") > 1).limit(1).count() > 0
+    return files.dropDuplicates(["path"]) if repeated else files
 
 
 def fastq_file_ingest(spark, tables_dir):
