@@ -27,14 +27,17 @@ def build_session(app_name: str = "phredflow", master: str | None = None, conf:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (spark.checkpoint.dir).
 
-    When the session names none, as in a local run, a fresh local folder is
-    created and registered as the checkpoint directory.
+    Jobs write sinks, snapshots and checkpoints under it, so it must be shared
+    storage every executor reaches. Only a local-mode session without one gets a
+    fresh folder of its own on this machine.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder before running phredflow jobs")
         root = tempfile.mkdtemp(prefix="phredflow-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
