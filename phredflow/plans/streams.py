@@ -56,6 +56,15 @@ def serving_upsert(spark, tables_dir):
     return table.read(spark)
 
 
+def serving_compaction(spark, tables_dir):
+    """Keep the serving table current, fold its upsert batches into a snapshot, read it back."""
+    folder = run_folder(spark, "serving_compaction")
+    table = ServingTable(f"{folder}/serving")
+    table.start(qc_transform(bus_records(spark, tables_dir)), ONCE).awaitTermination()
+    table.compact(spark)
+    return table.read(spark)
+
+
 def dual_sink_fanout(spark, tables_dir):
     """Row counts of both sinks after one run of the two-sink QC job."""
     folder, table = _run_read_qc(spark, tables_dir, "dual_sink_fanout")
@@ -120,6 +129,7 @@ __all__ = [
     "live_metrics",
     "live_mutation_counts",
     "read_qc_stream",
+    "serving_compaction",
     "serving_upsert",
     "stream_header_tap",
     "stream_source",
@@ -137,6 +147,8 @@ LAKE_APPEND_SQL = QC_READS_SQL
 
 SERVING_UPSERT_SQL = SERVING_REBUILD_SQL
 
+SERVING_COMPACTION_SQL = SERVING_REBUILD_SQL
+
 STREAM_SOURCE_SQL = (
     'SELECT DISTINCT "key", value, topic, "partition", "offset", "timestamp", "timestampType" FROM read_messages'
 )

@@ -56,6 +56,7 @@ CASES = {
     "read_qc_stream": (streams.read_qc_stream, streams.READ_QC_STREAM_SQL),
     "lake_append": (streams.lake_append, streams.LAKE_APPEND_SQL),
     "serving_upsert": (streams.serving_upsert, streams.SERVING_UPSERT_SQL),
+    "serving_compaction": (streams.serving_compaction, streams.SERVING_COMPACTION_SQL),
     "stream_source": (streams.stream_source, streams.STREAM_SOURCE_SQL),
     "stream_header_tap": (streams.stream_header_tap, streams.STREAM_HEADER_TAP_SQL),
     "dual_sink_fanout": (streams.dual_sink_fanout, streams.DUAL_SINK_FANOUT_SQL),

@@ -59,3 +59,37 @@ def test_file_stream_gives_the_batch_records(spark):
     streamed = streams.fastq_file_stream(spark, folder)
     batch = fastq_files.fastq_records(files.landed(spark, folder)).select(*streamed.columns)
     assert_same_rows(spark_rows(streamed), spark_rows(batch))
+
+
+def test_compaction_between_batches_keeps_the_table(spark, export, landing, scratch_dir):
+    table = ServingTable(f"{scratch_dir}/serving")
+    stream = qc_transform(bus.export_stream(spark, landing, max_files_per_trigger=1))
+    expected = spark_rows(serving.latest_per_read(qc_transform(export)).select("read_id", "mutation", "quality", "date"))
+    query = table.start(stream, {"processingTime": "0 seconds"})
+    try:
+        query.processAllAvailable()
+        assert table.compact(spark) is not None
+        assert table.compact(spark) is None
+        folded, _ = table.current_snapshot(spark)
+        assert folded >= 0
+    finally:
+        query.stop()
+    assert_same_rows(spark_rows(table.read(spark)), expected)
+
+
+def test_reads_after_compaction_merge_only_newer_batches(spark, export, scratch_dir):
+    table = ServingTable(f"{scratch_dir}/serving")
+    first, second = export.filter("partition < 8"), export.filter("partition >= 8")
+    table.upsert_batch(qc_transform(first), 0)
+    assert table.compact(spark) == 0
+    table.upsert_batch(qc_transform(second), 1)
+    assert_same_rows(
+        spark_rows(table.read(spark)),
+        spark_rows(serving.latest_per_read(qc_transform(export)).select("read_id", "mutation", "quality", "date")),
+    )
+    # A batch folded into the snapshot is no longer read from its own folder.
+    assert table.store_rows(spark).count() == table.read(spark).count() + (
+        qc_transform(second).select("read_id").distinct().join(
+            qc_transform(first).select("read_id").distinct(), "read_id"
+        ).count()
+    )
