@@ -44,7 +44,7 @@ def read_qc_stream(spark, tables_dir):
 
 def lake_append(spark, tables_dir):
     folder = run_folder(spark, "lake_append")
-    reads = qc_transform(bus.dedupe_per_batch(bus_records(spark, tables_dir)))
+    reads = qc_transform(bus.dedupe_export_copies(bus_records(spark, tables_dir)))
     lake.start_lake_stream(reads, f"{folder}/lake", f"{folder}/checkpoint", ONCE).awaitTermination()
     return lake.read_lake(spark, f"{folder}/lake")
 
@@ -78,14 +78,14 @@ def dual_sink_fanout(spark, tables_dir):
 def stream_source(spark, tables_dir):
     """Bus records as delivered, envelope unchanged, landed in a table."""
     folder = run_folder(spark, "stream_source")
-    records = bus.dedupe_per_batch(bus_records(spark, tables_dir))
+    records = bus.dedupe_export_copies(bus_records(spark, tables_dir))
     queries.start_table_sink(records, f"{folder}/records", f"{folder}/checkpoint", ONCE).awaitTermination()
     return spark.read.schema(schemas.ENVELOPE).parquet(f"{folder}/records")
 
 
 def stream_header_tap(spark, tables_dir):
     folder = run_folder(spark, "stream_header_tap")
-    tap = queries.header_tap(bus.dedupe_per_batch(bus_records(spark, tables_dir)))
+    tap = queries.header_tap(bus.dedupe_export_copies(bus_records(spark, tables_dir)))
     queries.start_table_sink(tap, f"{folder}/tap", f"{folder}/checkpoint", ONCE).awaitTermination()
     return spark.read.schema(tap.schema).parquet(f"{folder}/tap").select(*MESSAGE_KEY, "timestamp", "read_id")
 

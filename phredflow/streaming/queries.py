@@ -14,7 +14,7 @@ from phredflow.functions import first_line
 from phredflow.operators.qc import decode_payload, qc_transform, scored_messages
 from phredflow.panel import DEFAULT_MIN_QUALITY, DEFAULT_PANEL, NO_MATCH
 from phredflow.schemas import MESSAGE_KEY
-from phredflow.sources.bus import dedupe_per_batch
+from phredflow.sources.bus import dedupe_export_copies
 from phredflow.sources.fastq_files import file_lines, records_from_lines, rejects_from_lines
 from phredflow.sources.lake import start_lake_stream
 from phredflow.sources.serving_store import ServingTable
@@ -52,7 +52,7 @@ def start_read_qc(
     Returns the two running queries. `dedupe_export` collapses exported copies of
     a message when replaying a bus export; a Kafka subscription needs none.
     """
-    source = dedupe_per_batch(records) if dedupe_export else records
+    source = dedupe_export_copies(records) if dedupe_export else records
     reads = qc_transform(source, min_quality, tuple(panel))
     lake = start_lake_stream(reads, lake_path, lake_checkpoint, trigger)
     table = serving.start(reads, trigger)

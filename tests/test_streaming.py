@@ -47,7 +47,7 @@ def test_upsert_of_one_batch_twice_changes_nothing(spark, export, scratch_dir):
 
 
 def test_lake_stream_in_many_batches_keeps_every_message_once(spark, export, landing, scratch_dir):
-    reads = qc_transform(bus.dedupe_per_batch(bus.export_stream(spark, landing, max_files_per_trigger=1)))
+    reads = qc_transform(bus.dedupe_export_copies(bus.export_stream(spark, landing, max_files_per_trigger=1)))
     lake.start_lake_stream(reads, f"{scratch_dir}/lake", f"{scratch_dir}/ckpt", ONCE).awaitTermination()
     got = lake.read_lake(spark, f"{scratch_dir}/lake").select(*LAKE_COLUMNS)
     expected = qc_transform(export).dropDuplicates(MESSAGE_KEY).select(*LAKE_COLUMNS)
@@ -93,3 +93,16 @@ def test_reads_after_compaction_merge_only_newer_batches(spark, export, scratch_
             qc_transform(first).select("read_id").distinct(), "read_id"
         ).count()
     )
+
+
+def test_export_copies_in_different_batches_count_once(spark, export, scratch_dir):
+    # The same rows land twice, as two files read in two micro-batches.
+    landing = f"{scratch_dir}/bus"
+    export.coalesce(1).write.parquet(f"{landing}/a")
+    export.coalesce(1).write.parquet(f"{landing}/b")
+    stream = bus.export_stream(spark, f"{landing}/*/*.parquet", max_files_per_trigger=1)
+    reads = qc_transform(bus.dedupe_export_copies(stream))
+    lake.start_lake_stream(reads, f"{scratch_dir}/lake", f"{scratch_dir}/ckpt", ONCE).awaitTermination()
+    got = lake.read_lake(spark, f"{scratch_dir}/lake").select(*LAKE_COLUMNS)
+    expected = qc_transform(export).dropDuplicates(MESSAGE_KEY).select(*LAKE_COLUMNS)
+    assert_same_rows(spark_rows(got), spark_rows(expected))
