@@ -1,9 +1,12 @@
 """Lake jobs: raw archive, batch backfill and SQL over the lake."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from phredflow.operators import qc
 from phredflow.operators.qc import qc_text_transform
 from phredflow.plans.reads import QC_READS_SQL, SCORED_MESSAGES_SQL, bus, lake_rows, utf8_text_sql
+from phredflow.schemas import LAKE_PARTITIONS, MESSAGE_KEY
 from phredflow.sources import lake
 from phredflow.session import run_folder
 
@@ -31,6 +34,23 @@ def lake_sql(spark: SparkSession, tables_dir: str, start_date: str = "2026-03-09
     return lake.lake_label_summary(spark, path, start_date, end_date)
 
 
+def lake_size_report(spark: SparkSession, tables_dir: str):
+    """Write the lake, then set its Parquet bytes per partition against the FASTQ bytes of its reads.
+
+    The FASTQ side is the payload size of every distinct message that passes the
+    gate, counted in the partition its lake row lands in; the Parquet side is the
+    size of the data files written there. A ratio below one is the storage saving.
+    """
+    path = f"{run_folder(spark, 'lake_size_report')}/lake"
+    lake.write_lake(lake_rows(spark, tables_dir), path)
+    payloads = (
+        qc.quality_gate(qc.scored_messages(bus(spark, tables_dir)))
+        .select(*MESSAGE_KEY, *LAKE_PARTITIONS, F.octet_length("value").alias("payload_bytes"))
+        .dropDuplicates(MESSAGE_KEY)
+    )
+    return lake.size_report(payloads, lake.lake_file_sizes(spark, path))
+
+
 # Reference SQL (DuckDB dialect) stating what the lake jobs return, over the input
 # tables registered as views under their own names. Tests compare the jobs with it.
 RAW_ARCHIVE_SQL = f"""
