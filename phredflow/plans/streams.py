@@ -25,20 +25,20 @@ def bus_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bus.export_stream(spark, tables.stream_glob(tables_dir, tables.READ_MESSAGES))
 
 
-def _run_read_qc(spark, tables_dir, job):
+def _run_read_qc(spark, tables_dir, job, max_files_per_trigger=None):
     folder = run_folder(spark, job)
     table = ServingTable(f"{folder}/serving")
     running = queries.start_read_qc(
-        bus_records(spark, tables_dir), f"{folder}/lake", f"{folder}/lake_checkpoint", table,
-        trigger=ONCE, dedupe_export=True,
+        bus.export_stream(spark, tables.stream_glob(tables_dir, tables.READ_MESSAGES), max_files_per_trigger),
+        f"{folder}/lake", f"{folder}/lake_checkpoint", table, trigger=ONCE, dedupe_export=True,
     )
     queries.await_queries(spark, running)
-    return folder, table
+    return folder, table, running
 
 
 def read_qc_stream(spark, tables_dir):
     """The main streaming job; returns the lake it appended (the serving table sits beside it)."""
-    folder, _ = _run_read_qc(spark, tables_dir, "read_qc_stream")
+    folder, _, _ = _run_read_qc(spark, tables_dir, "read_qc_stream")
     return lake.read_lake(spark, f"{folder}/lake")
 
 
@@ -67,7 +67,7 @@ def serving_compaction(spark, tables_dir):
 
 def dual_sink_fanout(spark, tables_dir):
     """Row counts of both sinks after one run of the two-sink QC job."""
-    folder, table = _run_read_qc(spark, tables_dir, "dual_sink_fanout")
+    folder, table, _ = _run_read_qc(spark, tables_dir, "dual_sink_fanout")
     lake_n = lake.read_lake(spark, f"{folder}/lake").agg(F.count(F.lit(1)).alias("n_rows"))
     serving_n = table.read(spark).agg(F.count(F.lit(1)).alias("n_rows"))
     return lake_n.select(F.lit("lake").alias("sink"), "n_rows").unionByName(
@@ -75,6 +75,17 @@ def dual_sink_fanout(spark, tables_dir):
     )
 
 
+def stream_batch_latency(spark, tables_dir, max_files_per_trigger=1):
+    """Per micro-batch input rows, rates and durations of both sinks of the main job.
+
+    Runs the read QC stream over the bus export, at most `max_files_per_trigger`
+    export files per batch, and reports the progress each sink's query recorded:
+    the figures that show whether batches keep up with arrivals.
+    """
+    _, _, running = _run_read_qc(spark, tables_dir, "stream_batch_latency", max_files_per_trigger)
+    return queries.batch_progress(spark, dict(zip(("lake", "serving"), running)))
+
+
 def stream_source(spark, tables_dir):
     """Bus records as delivered, envelope unchanged, landed in a table."""
     folder = run_folder(spark, "stream_source")
@@ -131,6 +142,7 @@ __all__ = [
     "read_qc_stream",
     "serving_compaction",
     "serving_upsert",
+    "stream_batch_latency",
     "stream_header_tap",
     "stream_source",
 ]

@@ -106,3 +106,29 @@ def test_export_copies_in_different_batches_count_once(spark, export, scratch_di
     got = lake.read_lake(spark, f"{scratch_dir}/lake").select(*LAKE_COLUMNS)
     expected = qc_transform(export).dropDuplicates(MESSAGE_KEY).select(*LAKE_COLUMNS)
     assert_same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_batch_progress_accounts_for_every_input_row_once_per_sink(spark, export, landing, scratch_dir):
+    from phredflow.streaming import queries
+
+    table = ServingTable(f"{scratch_dir}/serving")
+    stream = bus.export_stream(spark, landing, max_files_per_trigger=1)
+    running = queries.start_read_qc(
+        stream, f"{scratch_dir}/lake", f"{scratch_dir}/lake_checkpoint", table, trigger=ONCE, dedupe_export=True
+    )
+    queries.await_queries(spark, running)
+    report = queries.batch_progress(spark, {"lake": running[0], "serving": running[1]}).collect()
+    n_export = export.count()
+    for sink in ("lake", "serving"):
+        batches = [r for r in report if r.sink == sink]
+        assert sum(r.num_input_rows for r in batches) == n_export
+        assert len({r.batch_id for r in batches}) == len(batches)
+        # One export file per batch: the four files arrive in at least four batches.
+        assert sum(1 for r in batches if r.num_input_rows > 0) >= 4
+        assert all(r.trigger_ms >= 0 and r.add_batch_ms >= 0 for r in batches)
+
+
+def test_stream_batch_latency_reads_the_whole_export(spark, export):
+    report = streams.stream_batch_latency(spark, tables_dir("odd"))
+    totals = {r.sink: r.n for r in report.groupBy("sink").agg({"num_input_rows": "sum"}).toDF("sink", "n").collect()}
+    assert totals == {"lake": export.count(), "serving": export.count()}
