@@ -159,15 +159,16 @@ def start_file_ingest(files: DataFrame, records_path: str, rejects_path: str, ch
 BATCH_PROGRESS_SCHEMA = (
     "sink string, batch_id long, started_at string, num_input_rows long, "
     "input_rows_per_second double, processed_rows_per_second double, "
-    "trigger_ms long, add_batch_ms long"
+    "trigger_ms long, add_batch_ms long, rows_dropped_by_watermark long"
 )
 
 
 def batch_progress(spark: SparkSession, named_queries: dict) -> DataFrame:
     """Per micro-batch figures of streaming queries, from the progress each one records.
 
-    One row per batch and query: input rows, arrival and processing rates, and the
-    time the trigger and the sink write took. The progress log holds one small
+    One row per batch and query: input rows, arrival and processing rates, the
+    time the trigger and the sink write took, and the rows its stateful operators
+    dropped as later than the watermark. The progress log holds one small
     entry per batch (the last `spark.sql.streaming.numRecentProgressUpdates` of
     them), never data rows, so reading it on the driver stays bounded.
     """
@@ -175,10 +176,11 @@ def batch_progress(spark: SparkSession, named_queries: dict) -> DataFrame:
     for sink, query in named_queries.items():
         for p in query.recentProgress:
             durations = p.durationMs or {}
+            dropped = sum(int(op.numRowsDroppedByWatermark or 0) for op in (p.stateOperators or []))
             rows.append((
                 sink, int(p.batchId), p.timestamp, int(p.numInputRows),
                 float(p.inputRowsPerSecond or 0.0), float(p.processedRowsPerSecond or 0.0),
-                int(durations.get("triggerExecution", 0)), int(durations.get("addBatch", 0)),
+                int(durations.get("triggerExecution", 0)), int(durations.get("addBatch", 0)), dropped,
             ))
     out = spark.createDataFrame(rows, BATCH_PROGRESS_SCHEMA)
     return out.withColumn("started_at", F.to_timestamp("started_at"))

@@ -126,6 +126,8 @@ def test_batch_progress_accounts_for_every_input_row_once_per_sink(spark, export
         # One export file per batch: the four files arrive in at least four batches.
         assert sum(1 for r in batches if r.num_input_rows > 0) >= 4
         assert all(r.trigger_ms >= 0 and r.add_batch_ms >= 0 for r in batches)
+        # Copies are collapsed on arrival time, so no message is dropped for a late record time.
+        assert all(r.rows_dropped_by_watermark == 0 for r in batches)
 
 
 def test_stream_batch_latency_reads_the_whole_export(spark, export):
