@@ -6,12 +6,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every phredflow job relies on: UTC dates, adaptive execution for skewed
-# joins and aggregates.
+# joins and aggregates, and streaming state (export dedupe keys, serving upserts,
+# daily windows) kept in RocksDB on executor disk rather than on the JVM heap, with
+# changelog checkpoints so each batch uploads only the keys it changed. A
+# checkpoint keeps the state store it was started with.
 SESSION_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
