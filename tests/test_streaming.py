@@ -134,3 +134,15 @@ def test_stream_batch_latency_reads_the_whole_export(spark, export):
     report = streams.stream_batch_latency(spark, tables_dir("odd"))
     totals = {r.sink: r.n for r in report.groupBy("sink").agg({"num_input_rows": "sum"}).toDF("sink", "n").collect()}
     assert totals == {"lake": export.count(), "serving": export.count()}
+
+
+def test_kafka_options_split_and_limit_only_when_asked():
+    plain = bus.kafka_source_options("broker:9092", "reads")
+    assert plain == {
+        "kafka.bootstrap.servers": "broker:9092", "subscribe": "reads",
+        "startingOffsets": "latest", "failOnDataLoss": "true",
+    }
+    tuned = bus.kafka_source_options("broker:9092", "reads", "earliest", 1_000_000, 2_000)
+    assert tuned["maxOffsetsPerTrigger"] == "1000000"
+    assert tuned["minPartitions"] == "2000"
+    assert tuned["startingOffsets"] == "earliest"
