@@ -146,3 +146,16 @@ def test_kafka_options_split_and_limit_only_when_asked():
     assert tuned["maxOffsetsPerTrigger"] == "1000000"
     assert tuned["minPartitions"] == "2000"
     assert tuned["startingOffsets"] == "earliest"
+
+
+def test_windowed_stream_gives_the_same_rows_under_the_rocksdb_state_store(spark):
+    from phredflow.session import SESSION_CONF
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    rocks = spark.newSession()
+    rocks.conf.set(key, SESSION_CONF[key])
+    rocks.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    on_rocks = streams.live_metrics(rocks, tables_dir("odd"))
+    on_default = streams.live_metrics(spark, tables_dir("odd"))
+    assert on_default.count() > 0
+    assert_same_rows(spark_rows(on_rocks), spark_rows(on_default))
