@@ -10,11 +10,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from phredflow.llm.store import settle
 from phredflow.llm.text import slices
-from phredflow.llm.tokens import WordEncoder, tokenizer_json
+from phredflow.llm.tokens import tokenizer_json, word_encoder
 
 #: Tokens that a sequence holds.
 SEQUENCE_TOKENS = 4096
@@ -27,7 +27,7 @@ TASK_PIECES = 1 << 16
 
 
 def _cut(batches: Iterable[pa.RecordBatch], definition: str, capacity: int) -> Iterator[pa.RecordBatch]:
-    encode = WordEncoder(definition)
+    encode = word_encoder(definition)
     for batch in slices(batches):
         ids, bounds = encode(batch["text"])
         sizes = np.diff(bounds)
@@ -112,7 +112,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, open_limit: int = O
     """
     rest, done, level = settle(pieces, "pieces"), [], 0
     tasks = -(-rest.count() // task_pieces) or 1
-    schema = rest.withColumns({"sequence_id": F.lit(0).cast("bigint"), "offset": F.lit(0).cast("bigint")}).schema
+    schema = StructType([*rest.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     while True:
         step = partial(_pack, capacity=capacity, open_limit=open_limit, level=level, last=tasks == 1)
         spread = rest.coalesce(1) if tasks == 1 else rest.repartition(tasks)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +18,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 #: Id appended to each document.
 END_ID = 1
 
-#: Words whose ids a task remembers at a time.
-REMEMBERED_WORDS = 1 << 19
+#: Words whose ids a worker process remembers at a time.
+REMEMBERED_WORDS = 1 << 20
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -67,3 +68,9 @@ class WordEncoder:
         ids = gather(self._flat[0], self._starts[0][place][with_ends], sizes)
         total = np.concatenate([[0], np.cumsum(sizes)])
         return ids, total[bounds + np.arange(len(bounds))]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this worker process: later tasks go on with the words that earlier ones met."""
+    return WordEncoder(definition)
