@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame
 from phredflow.session import run_folder
 
 
-def settle(rows: DataFrame, job: str, partition_by: str | None = None) -> DataFrame:
+def settle(rows: DataFrame, job: str) -> DataFrame:
     """Write ``rows`` to a new table in the shared folder and read it from there.
 
     What follows starts from the written files, so a lost executor costs its own tasks and not
     the steps before, and steps that use the rows twice do not make them twice.
     """
     path = run_folder(rows.sparkSession, job)
-    writer = rows.write.option("compression", "zstd")
-    (writer.partitionBy(partition_by) if partition_by else writer).parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,7 +1,7 @@
 """Token ids of a corpus in compressed files.
 
-The file format is a Parquet folder with one subfolder per range of document ids, in ascending
-order. A row holds one document: ``bits``, its ids in a canonical Huffman code padded to whole
+The file format is a Parquet folder with one file per range of document ids; files and their rows
+are in ascending order, and ``range`` numbers the files. A row holds one document: ``bits``, its ids in a canonical Huffman code padded to whole
 32-bit big-endian words, and ``checkpoints``, the bit offset of every 256th id as little-endian
 32-bit integers. Decoding can start at any checkpoint, so each run of 256 ids is a block of its
 own. The code is known from the length of each id's code word (``Code.lengths``).
@@ -29,9 +29,6 @@ MAX_BITS = 20
 #: Ids between two checkpoints.
 CHECKPOINT_IDS = 256
 
-#: Documents in one range of the written files.
-RANGE_DOCUMENTS = 1 << 14
-
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
     """Code word lengths that give the shortest total for ``counts`` with none over ``max_bits``.
@@ -171,20 +168,15 @@ def write_token_files(documents: DataFrame, tokenizer: str | None = None) -> tup
 
     Gives the written files as a table and the code they are in. Null text counts as empty: its
     only id is the end id. Rows with equal ids are kept, each on its own. Columns besides
-    ``doc_id`` and ``text`` are not read. The driver holds one count per id of the vocabulary
-    and one bound per range of documents.
+    ``doc_id`` and ``text`` are not read. The driver holds one count per id of the vocabulary.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     tokens = documents.select("doc_id", "text").mapInArrow(partial(_tokenize, definition=tokenizer_json(tokenizer)), f"doc_id {kind}, n_tokens bigint, ids binary")
     tokens = settle(tokens, "tokens")
     counts = tokens.select("n_tokens", "ids").mapInArrow(_count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     code = Code.from_counts(counts["id"].to_numpy(np.int64), counts["n"].to_numpy(np.int64))
-    n_ranges = -(-tokens.count() // RANGE_DOCUMENTS)
-    shares = [i / n_ranges for i in range(1, n_ranges)]
-    cuts = tokens.agg(F.percentile_approx("doc_id", shares, 100 * n_ranges)).first()[0] if shares else []
-    ranges = F.size(F.filter(F.array(*map(F.lit, sorted(set(cuts)))), lambda cut: cut < F.col("doc_id"))) if cuts else F.lit(0)
-    coded = tokens.withColumn("range", ranges).mapInArrow(partial(_encode, code=code), f"range int, doc_id {kind}, n_tokens bigint, bits binary, checkpoints binary")
-    return settle(coded.repartition("range").sortWithinPartitions("range", "doc_id"), "token-files", "range"), code
+    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id").withColumn("range", F.spark_partition_id())
+    return settle(ordered.mapInArrow(partial(_encode, code=code), f"range int, doc_id {kind}, n_tokens bigint, bits binary, checkpoints binary"), "token-files"), code
 
 
 def _sums(batches: Iterable[pa.RecordBatch], code: Code) -> Iterator[pa.RecordBatch]:
