@@ -19,7 +19,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
 #: Words whose ids a worker process remembers at a time.
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 3 << 18
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -36,37 +36,37 @@ class WordEncoder:
 
     def __init__(self, definition: str, end_id: int = END_ID):
         self._tokenizer = Tokenizer.from_str(definition)
-        self._end_id = end_id
-        self._forget()
-
-    def _forget(self) -> None:
-        self._ids: dict[str, int] = {}
-        self._flat = [np.array([self._end_id], np.uint32)]
-        self._starts, self._sizes = [np.array([0])], [np.array([1])]
+        self._places: dict[str, int] = {}
+        self._flat = np.array([end_id], np.uint32)
+        self._starts, self._sizes = np.array([0]), np.array([1], np.int32)
 
     def _learn(self, new: list[str]) -> None:
         encoded = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        sizes = np.array([len(ids) for ids in encoded])
-        start = self._starts[-1][-1] + self._sizes[-1][-1]
-        self._ids.update(zip(new, range(len(self._ids) + 1, len(self._ids) + 1 + len(new))))
-        self._flat.append(np.array([i for ids in encoded for i in ids], np.uint32))
-        self._starts.append(start + np.cumsum(sizes) - sizes)
-        self._sizes.append(sizes)
-        for parts in (self._flat, self._starts, self._sizes):
-            parts[:] = [np.concatenate(parts)]
+        sizes = np.array([len(ids) for ids in encoded], np.int32)
+        self._places.update(zip(new, range(len(self._sizes), len(self._sizes) + len(new))))
+        self._starts = np.append(self._starts, len(self._flat) + np.cumsum(sizes) - sizes)
+        self._flat = np.append(self._flat, np.array([i for ids in encoded for i in ids], np.uint32))
+        self._sizes = np.append(self._sizes, sizes)
+
+    def _forget(self, new: list[str]) -> None:
+        """Drop the words learned last; those met first are the ones that come again."""
+        for word in new:
+            del self._places[word]
+        self._flat = self._flat[: self._starts[-len(new)]]
+        self._starts, self._sizes = self._starts[: -len(new)], self._sizes[: -len(new)]
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, each text closed by the end id, and len + 1 bounds of the texts."""
         codes, known, bounds = words(texts)
-        if len(self._ids) > REMEMBERED_WORDS:
-            self._forget()
-        if new := [word for word in known if word not in self._ids]:
+        if new := [word for word in known if word not in self._places]:
             self._learn(new)
-        place = np.array([self._ids[word] for word in known] + [0])
-        with_ends = np.insert(codes, bounds[1:], len(known))
-        sizes = self._sizes[0][place][with_ends]
-        ids = gather(self._flat[0], self._starts[0][place][with_ends], sizes)
-        total = np.concatenate([[0], np.cumsum(sizes)])
+        place = np.array([self._places[word] for word in known] + [0])
+        with_ends = place[np.insert(codes, bounds[1:], len(known))]
+        sizes = self._sizes[with_ends]
+        ids = gather(self._flat, self._starts[with_ends], sizes)
+        total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        if new and len(self._places) > REMEMBERED_WORDS:
+            self._forget(new)
         return ids, total[bounds + np.arange(len(bounds))]
 
 
