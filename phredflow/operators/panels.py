@@ -1,20 +1,9 @@
-"""Screening passing reads against configured motif panels.
-
-A panel is configuration: a few dozen motifs each. Panels up to
-MAX_EXPRESSION_ENTRIES active entries are compiled into one CASE expression per
-panel and evaluated in a single pass over the reads. Larger panels take an exact
-equi-join path: the reads' substrings of each motif length are joined to the
-motifs, and the best entry per (read, panel) is kept.
-"""
+"""Screening passing reads against configured motif panels."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phredflow.functions import classify
 from phredflow.panel import NO_MATCH
-from phredflow.schemas import MESSAGE_KEY
-
-MAX_EXPRESSION_ENTRIES = 2000
 
 
 def active_entries(panels: DataFrame) -> DataFrame:
@@ -22,54 +11,20 @@ def active_entries(panels: DataFrame) -> DataFrame:
     return panels.filter(F.col("active")).select("panel_id", "priority", "label", "motif").distinct()
 
 
-def _screen_by_expression(reads: DataFrame, entries: list) -> DataFrame:
-    by_panel: dict[int, list] = {}
-    for e in sorted(entries, key=lambda e: (e["panel_id"], e["priority"], e["label"])):
-        by_panel.setdefault(e["panel_id"], []).append((e["label"], e["motif"]))
-    labels = F.array(
-        *[
-            F.struct(F.lit(pid).cast("bigint").alias("panel_id"), classify(F.col("dna_sequence"), panel).alias("label"))
-            for pid, panel in by_panel.items()
-        ]
-    )
-    return reads.select(F.inline(labels)).groupBy("panel_id", "label").agg(F.count(F.lit(1)).alias("n_reads"))
-
-
-def _screen_by_join(reads: DataFrame, entries: DataFrame, key: list[str]) -> DataFrame:
-    # Distinct motif lengths are bounded by the longest motif, so they are taken as literals.
-    lengths = sorted(r["k"] for r in entries.select(F.length("motif").alias("k")).distinct().collect())
-    seq = F.col("dna_sequence")
-    # One row per (read, motif length, start): every substring that a motif could equal.
-    grams = (
-        reads.select(*key, seq, F.explode(F.array(*[F.lit(k) for k in lengths])).alias("k"))
-        .filter(F.length(seq) >= F.col("k"))
-        .select(*key, "k", seq, F.explode(F.sequence(F.lit(1), F.length(seq) - F.col("k") + 1)).alias("pos"))
-        .select(*key, F.substring(seq, F.col("pos"), F.col("k")).alias("motif"))
-        .distinct()
-    )
-    hits = grams.join(entries, "motif").groupBy(*key, "panel_id").agg(F.min(F.struct("priority", "label")).alias("best"))
-    matched = hits.groupBy("panel_id", F.col("best.label").alias("label")).agg(F.count(F.lit(1)).alias("n_reads"))
-    per_panel = matched.groupBy("panel_id").agg(F.sum("n_reads").alias("_m"))
-    total = reads.select(F.count(F.lit(1))).scalar()
-    unmatched = (
-        entries.select("panel_id").distinct()
-        .join(per_panel, "panel_id", "left")
-        .select("panel_id", F.lit(NO_MATCH).alias("label"), (total - F.coalesce(F.col("_m"), F.lit(0))).alias("n_reads"))
-        .filter(F.col("n_reads") > 0)
-    )
-    return matched.unionByName(unmatched)
-
-
-def panel_screen(reads: DataFrame, panels: DataFrame, key: list[str] = MESSAGE_KEY) -> DataFrame:
+def panel_screen(reads: DataFrame, panels: DataFrame) -> DataFrame:
     """Per (panel_id, label): passing reads whose first matching active entry has that label.
 
     Entries are ordered by priority, then label; reads matching nothing count as NONE.
-    `key` identifies a read for the join path.
+    The configuration reaches the tasks as one value: its panels, each with its
+    entries in order.
     """
-    entries = active_entries(panels)
-    head = entries.limit(MAX_EXPRESSION_ENTRIES + 1).collect()
-    if len(head) <= MAX_EXPRESSION_ENTRIES:
-        if not head:
-            return reads.sparkSession.createDataFrame([], "panel_id bigint, label string, n_reads bigint")
-        return _screen_by_expression(reads, head)
-    return _screen_by_join(reads, entries, key)
+    entry = F.struct("priority", "label", "motif")
+    per_panel = active_entries(panels).groupBy("panel_id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    every = per_panel.select(F.collect_list(F.struct("panel_id", "entries"))).scalar()
+
+    def screened(panel):
+        hits = F.filter(panel["entries"], lambda e: F.contains(F.col("dna_sequence"), e["motif"]))
+        return F.struct(panel["panel_id"].alias("panel_id"), F.coalesce(F.get(hits, 0)["label"], F.lit(NO_MATCH)).alias("label"))
+
+    labels = reads.select("dna_sequence", every.alias("panels")).select(F.inline(F.transform("panels", screened)))
+    return labels.groupBy("panel_id", "label").agg(F.count(F.lit(1)).alias("n_reads"))

@@ -41,8 +41,12 @@ def parse_reads(decoded: DataFrame, raw: str = "raw_fastq") -> DataFrame:
 
 
 def score_reads(parsed: DataFrame) -> DataFrame:
-    """Add quality_score, the mean Phred value of quality_string."""
-    return parsed.withColumn("quality_score", fastq.phred_mean(F.col("quality_string")))
+    """Add quality_score, the mean Phred value of quality_string.
+
+    The score is a generated column, so a filter on it reads the score that was
+    computed once instead of repeating the expression.
+    """
+    return parsed.select("*", F.explode(F.array(fastq.phred_mean(F.col("quality_string")))).alias("quality_score"))
 
 
 def quality_gate(scored: DataFrame, min_quality: float = DEFAULT_MIN_QUALITY) -> DataFrame:

@@ -7,7 +7,7 @@ from phredflow import schemas, tables
 from phredflow.operators.qc import classify_reads, quality_gate, score_reads
 from phredflow.functions import utc_date
 from phredflow.sources import fastq_files
-from phredflow.sources.bus import publish_rows
+from phredflow.sources.bus import publish, publish_rows
 from phredflow.session import run_folder
 
 FILE_QC_COLUMNS = [
@@ -24,14 +24,9 @@ FILE_QC_COLUMNS = [
 
 
 def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed files, one row per path.
-
-    Repeated paths are looked for on the path column alone, so file contents are
-    shuffled only when a repeat actually exists.
-    """
+    """Landed files, one row per path."""
     files = spark.read.schema(schemas.LANDED_FILE).parquet(tables.table_path(tables_dir, tables.FASTQ_FILES))
-    repeated = files.groupBy("path").count().filter(F.col("count") > 1).limit(1).count() > 0
-    return files.dropDuplicates(["path"]) if repeated else files
+    return files.dropDuplicates(["path"])
 
 
 def fastq_file_ingest(spark, tables_dir):
@@ -64,13 +59,22 @@ def fastq_file_qc(spark, tables_dir):
         .write.partitionBy(*schemas.LAKE_PARTITIONS)
         .parquet(path)
     )
-    return spark.read.parquet(path).select(*FILE_QC_COLUMNS)
+    return spark.read.schema(rows.schema).parquet(path).select(*FILE_QC_COLUMNS)
 
 
-def fastq_publish(spark, tables_dir):
-    """Four-line messages for the bus, one per file record, written as a table."""
-    path = f"{run_folder(spark, 'fastq_publish')}/outbox"
-    records = fastq_files.fastq_records(landed(spark, tables_dir))
-    publish_rows(records, ["path", "record_no"]).write.parquet(path)
-    return spark.read.parquet(path).select("path", "record_no", "value")
+def fastq_publish(spark, tables_dir, servers: str | None = None, topic: str | None = None):
+    """Four-line messages, one per file record, published to a bus topic or written as text.
+
+    Without `servers`, the messages go to an outbox of FASTQ text files. Either way they
+    are kept in a table first, so what is sent and what is returned are the same.
+    """
+    folder = run_folder(spark, "fastq_publish")
+    records = publish_rows(fastq_files.fastq_records(landed(spark, tables_dir)), ["path", "record_no"])
+    records.write.parquet(f"{folder}/messages")
+    messages = spark.read.schema(records.schema).parquet(f"{folder}/messages")
+    if servers:
+        publish(messages, servers, topic)
+    else:
+        messages.select(F.col("value").cast("string")).write.text(f"{folder}/outbox")
+    return messages.select("path", "record_no", "value")
 

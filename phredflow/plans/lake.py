@@ -27,10 +27,15 @@ def lake_backfill(spark: SparkSession, tables_dir: str):
     return lake.read_lake(spark, f"{folder}/lake")
 
 
-def lake_sql(spark: SparkSession, tables_dir: str, start_date: str = "2026-03-09", end_date: str = "2026-03-15"):
-    """Write the lake, then count and average quality per label over a date range in SQL."""
-    path = f"{run_folder(spark, 'lake_sql')}/lake"
-    lake.write_lake(lake_rows(spark, tables_dir), path)
+def lake_sql(spark: SparkSession, tables_dir: str, start_date: str = "2026-03-09", end_date: str = "2026-03-15", path: str | None = None):
+    """Count reads and average their quality per label over a date range, in SQL.
+
+    Reads the lake at `path`; without one, a lake is first written from the tables. For
+    other statements over a lake see `phredflow.sources.lake.query_lake`.
+    """
+    if path is None:
+        path = f"{run_folder(spark, 'lake_sql')}/lake"
+        lake.write_lake(lake_rows(spark, tables_dir), path)
     return lake.lake_label_summary(spark, path, start_date, end_date)
 
 

@@ -44,7 +44,7 @@ def read_qc_stream(spark, tables_dir):
 
 def lake_append(spark, tables_dir):
     folder = run_folder(spark, "lake_append")
-    reads = qc_transform(bus.dedupe_export_copies(bus_records(spark, tables_dir)))
+    reads = bus.dedupe_export_copies(qc_transform(bus_records(spark, tables_dir)))
     lake.start_lake_stream(reads, f"{folder}/lake", f"{folder}/checkpoint", ONCE).awaitTermination()
     return lake.read_lake(spark, f"{folder}/lake")
 
@@ -82,8 +82,9 @@ def stream_batch_latency(spark, tables_dir, max_files_per_trigger=1):
     export files per batch, and reports the progress each sink's query recorded:
     the figures that show whether batches keep up with arrivals.
     """
+    log = queries.BatchLog(spark)
     _, _, running = _run_read_qc(spark, tables_dir, "stream_batch_latency", max_files_per_trigger)
-    return queries.batch_progress(spark, dict(zip(("lake", "serving"), running)))
+    return log.report(dict(zip(("lake", "serving"), running)))
 
 
 def stream_source(spark, tables_dir):
@@ -96,9 +97,10 @@ def stream_source(spark, tables_dir):
 
 def stream_header_tap(spark, tables_dir):
     folder = run_folder(spark, "stream_header_tap")
-    tap = queries.header_tap(bus.dedupe_export_copies(bus_records(spark, tables_dir)))
+    tap = queries.header_tap(bus_records(spark, tables_dir))
     queries.start_table_sink(tap, f"{folder}/tap", f"{folder}/checkpoint", ONCE).awaitTermination()
-    return spark.read.schema(tap.schema).parquet(f"{folder}/tap").select(*MESSAGE_KEY, "timestamp", "read_id")
+    # The tap keeps no state; copies in the export go when its table is read.
+    return spark.read.schema(tap.schema).parquet(f"{folder}/tap").select(*MESSAGE_KEY, "timestamp", "read_id").dropDuplicates(MESSAGE_KEY)
 
 
 def _windowed(spark, tables_dir, job, build):

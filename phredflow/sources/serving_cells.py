@@ -8,6 +8,8 @@ from phredflow.panel import ABSENT_LABEL
 
 FAMILY = "cf1"
 
+NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 
 def _latest_cell(qualifier: str):
     hit = (F.col("family") == FAMILY) & (F.col("qualifier") == qualifier)
@@ -19,8 +21,12 @@ def serving_scan(cells: DataFrame) -> DataFrame:
 
     Each qualifier takes its own newest version, so a partial newer version leaves
     older cells current. Absent cells default to 'Unknown', 0.0 and ''. A quality
-    that is not a number fails the job (ANSI cast).
+    that is not a decimal number fails the job, whatever the session's cast mode.
     """
+    quality = F.trim(decode_utf8(F.col("q")))
+    number = F.when(quality.isNull() | quality.rlike(NUMBER), quality.cast("double")).otherwise(
+        F.raise_error(F.concat(F.lit("quality cell is not a number: "), quality)).cast("double")
+    )
     latest = cells.groupBy("row_key").agg(
         _latest_cell("mutation").alias("m"),
         _latest_cell("quality").alias("q"),
@@ -29,7 +35,7 @@ def serving_scan(cells: DataFrame) -> DataFrame:
     return latest.select(
         decode_utf8(F.col("row_key")).alias("read_id"),
         F.coalesce(decode_utf8(F.col("m")), F.lit(ABSENT_LABEL)).alias("mutation"),
-        F.coalesce(F.trim(decode_utf8(F.col("q"))).cast("double"), F.lit(0.0)).alias("quality"),
+        F.coalesce(number, F.lit(0.0)).alias("quality"),
         F.coalesce(decode_utf8(F.col("d")), F.lit("")).alias("date"),
     )
 

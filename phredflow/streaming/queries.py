@@ -5,10 +5,12 @@ under their own date); windowed queries use a watermark on record time and
 append mode, so each window is emitted once, after it closes.
 """
 
+import threading
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from phredflow.functions import first_line
 from phredflow.operators.qc import decode_payload, qc_transform, scored_messages
@@ -50,11 +52,11 @@ def start_read_qc(
     """The main job: one QC definition feeding the lake and the serving table.
 
     Returns the two running queries. `dedupe_export` collapses exported copies of
-    a message when replaying a bus export; a Kafka subscription needs none.
+    a message when replaying a bus export; a Kafka subscription needs none. Only
+    passing rows of the lake go through it: the serving table keeps one row per read.
     """
-    source = dedupe_export_copies(records) if dedupe_export else records
-    reads = qc_transform(source, min_quality, tuple(panel))
-    lake = start_lake_stream(reads, lake_path, lake_checkpoint, trigger)
+    reads = qc_transform(records, min_quality, tuple(panel))
+    lake = start_lake_stream(dedupe_export_copies(reads) if dedupe_export else reads, lake_path, lake_checkpoint, trigger)
     table = serving.start(reads, trigger)
     return [lake, table]
 
@@ -64,15 +66,21 @@ def await_queries(spark: SparkSession, queries: list, finite: bool = True) -> No
 
     A long-running job stops when either sink's query ends (failure included);
     a finite run (availableNow) must see both sinks complete before they are read.
+    Only these queries count, whatever else the session runs or ran. If one fails,
+    the others are stopped and its error is raised.
     """
-    if finite:
+    ended = all if finite else any
+    try:
+        while not ended([not q.isActive for q in queries]):
+            for q in queries:
+                if q.isActive:
+                    q.awaitTermination(1)
+                elif q.exception() is not None:
+                    raise q.exception()
+    finally:
         for q in queries:
-            q.awaitTermination()
-        return
-    spark.streams.awaitAnyTermination()
-    for q in queries:
-        if q.isActive:
-            q.stop()
+            if q.isActive:
+                q.stop()
     for q in queries:
         if q.exception() is not None:
             raise q.exception()
@@ -163,24 +171,47 @@ BATCH_PROGRESS_SCHEMA = (
 )
 
 
-def batch_progress(spark: SparkSession, named_queries: dict) -> DataFrame:
-    """Per micro-batch figures of streaming queries, from the progress each one records.
+class BatchLog(StreamingQueryListener):
+    """Records the progress of every micro-batch from the moment it is created.
 
-    One row per batch and query: input rows, arrival and processing rates, the
-    time the trigger and the sink write took, and the rows its stateful operators
-    dropped as later than the watermark. The progress log holds one small
-    entry per batch (the last `spark.sql.streaming.numRecentProgressUpdates` of
-    them), never data rows, so reading it on the driver stays bounded.
+    Spark itself keeps only the latest batches of a query. The log holds one small
+    row per batch, never data rows.
     """
-    rows = []
-    for sink, query in named_queries.items():
-        for p in query.recentProgress:
-            durations = p.durationMs or {}
-            dropped = sum(int(op.numRowsDroppedByWatermark or 0) for op in (p.stateOperators or []))
-            rows.append((
-                sink, int(p.batchId), p.timestamp, int(p.numInputRows),
-                float(p.inputRowsPerSecond or 0.0), float(p.processedRowsPerSecond or 0.0),
-                int(durations.get("triggerExecution", 0)), int(durations.get("addBatch", 0)), dropped,
-            ))
-    out = spark.createDataFrame(rows, BATCH_PROGRESS_SCHEMA)
-    return out.withColumn("started_at", F.to_timestamp("started_at"))
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._rows: dict[str, list[tuple]] = {}
+        self._ended: dict[str, threading.Event] = {}
+        spark.streams.addListener(self)
+
+    def onQueryStarted(self, event) -> None:
+        self._ended.setdefault(str(event.runId), threading.Event())
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        dropped = sum(int(op.numRowsDroppedByWatermark or 0) for op in (p.stateOperators or []))
+        self._rows.setdefault(str(p.runId), []).append((
+            int(p.batchId), p.timestamp, int(p.numInputRows),
+            float(p.inputRowsPerSecond or 0.0), float(p.processedRowsPerSecond or 0.0),
+            int(p.durationMs.get("triggerExecution", 0)), int(p.durationMs.get("addBatch", 0)), dropped,
+        ))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self._ended.setdefault(str(event.runId), threading.Event()).set()
+
+    def report(self, named_queries: dict) -> DataFrame:
+        """One row per batch of the queries, which have ended; the log stops listening.
+
+        Input rows, arrival and processing rates, the time the trigger and the sink
+        write took, and rows dropped as later than the watermark.
+        """
+        for query in named_queries.values():
+            self._ended.setdefault(str(query.runId), threading.Event()).wait(60)
+        self._spark.streams.removeListener(self)
+        # A batch that reports again while it waits for input counts with its first report.
+        rows = {(sink, row[0]): (sink, *row) for sink, query in named_queries.items() for row in reversed(self._rows.get(str(query.runId), []))}
+        out = self._spark.createDataFrame(sorted(rows.values()), BATCH_PROGRESS_SCHEMA)
+        return out.withColumn("started_at", F.to_timestamp("started_at"))

@@ -1,7 +1,10 @@
 """Streaming jobs: results independent of micro-batch cuts, idempotent batch writes,
 file streams equal to batch ingest."""
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from phredflow import tables
@@ -9,7 +12,7 @@ from phredflow.operators import serving
 from phredflow.operators.qc import qc_transform
 from phredflow.plans import files, streams
 from phredflow.schemas import LAKE_COLUMNS, MESSAGE_KEY
-from phredflow.sources import bus, fastq_files, lake
+from phredflow.sources import bus, fastq_files, lake, serving_cells
 from phredflow.sources.serving_store import ServingTable
 from rows import assert_same_rows, spark_rows
 
@@ -111,13 +114,14 @@ def test_export_copies_in_different_batches_count_once(spark, export, scratch_di
 def test_batch_progress_accounts_for_every_input_row_once_per_sink(spark, export, landing, scratch_dir):
     from phredflow.streaming import queries
 
+    log = queries.BatchLog(spark)
     table = ServingTable(f"{scratch_dir}/serving")
     stream = bus.export_stream(spark, landing, max_files_per_trigger=1)
     running = queries.start_read_qc(
         stream, f"{scratch_dir}/lake", f"{scratch_dir}/lake_checkpoint", table, trigger=ONCE, dedupe_export=True
     )
     queries.await_queries(spark, running)
-    report = queries.batch_progress(spark, {"lake": running[0], "serving": running[1]}).collect()
+    report = log.report({"lake": running[0], "serving": running[1]}).collect()
     n_export = export.count()
     for sink in ("lake", "serving"):
         batches = [r for r in report if r.sink == sink]
@@ -126,7 +130,7 @@ def test_batch_progress_accounts_for_every_input_row_once_per_sink(spark, export
         # One export file per batch: the four files arrive in at least four batches.
         assert sum(1 for r in batches if r.num_input_rows > 0) >= 4
         assert all(r.trigger_ms >= 0 and r.add_batch_ms >= 0 for r in batches)
-        # Copies are collapsed on arrival time, so no message is dropped for a late record time.
+        # No watermark is set, so no message is dropped for a late record time.
         assert all(r.rows_dropped_by_watermark == 0 for r in batches)
 
 
@@ -159,3 +163,60 @@ def test_windowed_stream_gives_the_same_rows_under_the_rocksdb_state_store(spark
     on_default = streams.live_metrics(spark, tables_dir("odd"))
     assert on_default.count() > 0
     assert_same_rows(spark_rows(on_rocks), spark_rows(on_default))
+
+
+def test_compaction_leaves_a_half_written_batch_for_later(spark, export, scratch_dir):
+    table = ServingTable(f"{scratch_dir}/serving")
+    first, second = export.filter("partition < 8"), export.filter("partition >= 8")
+    table.upsert_batch(qc_transform(first), 0)
+    # A writer at work: its folder is there, its rows and its end marker are not.
+    os.makedirs(f"{scratch_dir}/serving/batches/batch_id=1/_temporary")
+    assert table.compact(spark) == 0
+    table.upsert_batch(qc_transform(second), 1)
+    expected = serving.latest_per_read(qc_transform(export)).select("read_id", "mutation", "quality", "date")
+    assert_same_rows(spark_rows(table.read(spark)), spark_rows(expected))
+
+
+def test_waiting_stops_the_other_sink_when_one_fails(spark, landing, scratch_dir):
+    from phredflow.streaming import queries
+
+    def fail(batch, batch_id):
+        raise ValueError("made-up failure")
+
+    records = bus.export_stream(spark, landing, max_files_per_trigger=1)
+    # A query that ended before must not count as one of those waited for.
+    queries.start_table_sink(records, f"{scratch_dir}/old", f"{scratch_dir}/old_ckpt", ONCE).awaitTermination()
+    going = queries.start_table_sink(records, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", {"processingTime": "0 seconds"})
+    going.processAllAvailable()
+    failing = records.writeStream.foreachBatch(fail).option("checkpointLocation", f"{scratch_dir}/bad").start()
+    with pytest.raises(Exception, match="made-up failure"):
+        queries.await_queries(spark, [going, failing], finite=False)
+    assert not going.isActive
+
+
+def test_labelled_lake_rows_of_one_day_reach_several_tasks(spark, export):
+    reads = qc_transform(export).where("mutation_detected != 'NONE'")
+    one = reads.groupBy("processing_date", "mutation_detected").count().orderBy("count", ascending=False).first()
+    routed = lake.by_lake_partition(reads, 16).where((reads.processing_date == one[0]) & (reads.mutation_detected == one[1]))
+    assert one[2] > 1 and routed.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_user_sql_reads_only_the_partitions_it_asks_for(spark, export, scratch_dir):
+    lake.write_lake(qc_transform(export), f"{scratch_dir}/lake")
+    found = lake.query_lake(spark, f"{scratch_dir}/lake", "SELECT count(*) AS n FROM {lake} WHERE processing_date = :day", {"day": "2026-03-10"})
+    assert found.first().n == qc_transform(export).where("processing_date = '2026-03-10'").count()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(processing_date" in plan
+
+
+def test_each_read_is_scored_once(spark, export):
+    plan = qc_transform(export)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aggregate(") == 1
+
+
+@pytest.mark.parametrize("text", ["34.5d", "abc", ""])
+def test_serving_scan_rejects_cells_that_are_no_numbers(spark, text):
+    # Made-up cell with a quality that is not a number.
+    cells = spark.createDataFrame([(b"r1", "cf1", "quality", 1, text.encode())], "row_key binary, family string, qualifier string, version long, value binary")
+    with pytest.raises(Exception, match="not a number"):
+        serving_cells.serving_scan(cells).collect()
