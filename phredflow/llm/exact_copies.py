@@ -17,9 +17,12 @@ IGNORED = " \t\n\x0b\x0c\r"
 def _blocks(documents: DataFrame, block_bytes: int, seed: int) -> DataFrame:
     """One row per block, with an address of 128 bits that equal blocks share."""
     original = F.coalesce("text", F.lit(""))
-    texts = documents.select("doc_id", F.length(original).cast("bigint").alias("n_chars"), F.translate(original, IGNORED, "").cast("binary").alias("content"))
-    cut = F.transform(F.sequence(F.lit(0), F.greatest(F.lit(0), F.floor((F.octet_length("content") - 1) / block_bytes).cast("int"))), lambda i: F.substring("content", i * block_bytes + 1, F.lit(block_bytes)))
-    rows = texts.select("doc_id", "n_chars", F.sha2("content", 256).alias("text_sha256"), F.size(cut).alias("n_blocks"), F.posexplode(cut).alias("place", "block"))
+    # As a generated column the content is made once, not again for every block cut from it.
+    texts = documents.select("doc_id", F.length(original).cast("bigint").alias("n_chars"), F.explode(F.array(F.translate(original, IGNORED, "").cast("binary"))).alias("content"))
+    last = F.greatest(F.lit(0), F.floor((F.octet_length("content") - 1) / block_bytes).cast("int"))
+    texts = texts.withColumns({"text_sha256": F.sha2("content", 256), "n_blocks": last + 1})
+    cut = F.transform(F.sequence(F.lit(0), F.col("n_blocks") - 1), lambda i: F.substring("content", i * block_bytes + 1, F.lit(block_bytes)))
+    rows = texts.select("doc_id", "n_chars", "text_sha256", "n_blocks", F.posexplode(cut).alias("place", "block"))
     return rows.withColumns({name: F.xxhash64(F.lit(2 * seed + i), "block") for i, name in enumerate(("high", "low"))})
 
 
