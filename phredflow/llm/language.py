@@ -32,7 +32,7 @@ def _grams(known: list[str], n: int) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.fromiter(map(len, known), np.int64, len(known)) + 2
     grams = np.zeros(len(points), np.int64)
     for i in range(n):
-        grams |= np.append(points[i:], np.zeros(i, np.int64)) << 21 * i
+        grams |= np.append(points[i:], np.zeros(i, np.int64))[: len(points)] << 21 * i
     counts = np.maximum(sizes - n + 1, 0)
     starts = np.cumsum(sizes) - sizes
     bounds = np.concatenate([[0], np.cumsum(counts)])
