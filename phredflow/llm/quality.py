@@ -20,7 +20,7 @@ from phredflow.llm.text import slices, words
 #: Labelled documents of each label that the model is fitted on and keeps as neighbours.
 SAMPLE_DOCUMENTS = 2000
 
-TERMS = 4000
+TERMS = 2000
 DIMENSIONS = 48
 NEIGHBOURS = 25
 
@@ -62,7 +62,7 @@ class TermCounter:
         columns = np.concatenate([np.where(again, self.terms.get("again", -1), places[codes, 0]), places[codes[~again], 1]])
         hit = columns >= 0
         flat = np.bincount(rows[hit] * len(self.terms) + columns[hit], minlength=len(column) * len(self.terms))
-        return flat.reshape(len(column), len(self.terms))
+        return flat.reshape(len(column), len(self.terms)).astype(np.float32)
 
 
 @dataclass
@@ -92,7 +92,8 @@ class QualityModel:
 
 
 def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    weighted = (np.sqrt(counts) * weights).astype(np.float32)
+    weighted = np.sqrt(counts)
+    weighted *= weights.astype(np.float32)
     return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-9)
 
 
@@ -105,7 +106,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, sample: int = SAM
     chosen = labelled_sample(labels.where("quality in (0, 1)"), "quality", sample)
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality").toArrow().sort_by("doc_id")
     seen: Counter[str] = Counter()
-    texts = [batch["text"] for batch in slices(rows.combine_chunks().to_batches())]
+    texts = [batch["text"] for batch in slices(rows.combine_chunks().to_batches(), limit=1 << 20)]
     for column in texts:
         _, known, bounds = coded = words(column)
         terms = [word_terms(word) for word in known]
@@ -113,7 +114,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, sample: int = SAM
             seen.update({term for code in np.unique(coded[0][a:b]) for term in terms[code]})
     picked = sorted(seen, key=lambda term: (-seen[term], term))[: TERMS - 1] + ["again"]
     counter = TermCounter({term: i for i, term in enumerate(picked)})
-    counts = np.concatenate([counter(column) for column in texts] or [np.zeros((0, len(picked)), np.int64)])
+    counts = np.concatenate([counter(column) for column in texts] or [np.zeros((0, len(picked)), np.float32)])
     weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 0.1
     weighted = _weighted(counts, weights)
     values, axes = np.linalg.eigh(weighted.T @ weighted)
