@@ -16,7 +16,7 @@ from phredflow.llm.sampling import held_out, labelled_sample
 from phredflow.llm.text import slices, words
 
 #: Documents per language that the model is fitted on.
-SAMPLE_DOCUMENTS = 2000
+SAMPLE_DOCUMENTS = 1000
 
 #: Known words, the most frequent ones, and known n-grams of each length.
 MOST_WORDS = 50_000
