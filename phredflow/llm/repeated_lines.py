@@ -60,8 +60,8 @@ def remove_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS)
     lines = settle(texts.mapInArrow(partial(_digests, least_words=least_words), f"doc_id {kind}, line int, digest binary"), "lines")
     place = F.struct("doc_id", "line")
     repeated = lines.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("digest", "first")
-    # From written files, Spark can split the rows of a very common line over several join tasks.
-    later = lines.join(settle(repeated, "repeated-lines"), "digest").where(place != F.col("first"))
+    # Both joins merge sorted sides at every size; from written files, Spark can split the rows of a very common line over several tasks.
+    later = lines.join(settle(repeated, "repeated-lines").hint("merge"), "digest").where(place != F.col("first"))
     gone = settle(later.groupBy("doc_id").agg(F.collect_set("line").alias("lines")), "removed-lines")
     span = "array<struct<start: bigint, end: bigint>>"
-    return texts.join(gone, "doc_id", "left").mapInArrow(_without, f"doc_id {kind}, text string, n_chars bigint, n_removed bigint, removed {span}")
+    return texts.join(gone.hint("merge"), "doc_id", "left").mapInArrow(_without, f"doc_id {kind}, text string, n_chars bigint, n_removed bigint, removed {span}")
