@@ -28,7 +28,7 @@ NEIGHBOURS = 25
 THRESHOLD = 0.3
 
 #: Terms of words that a task remembers at a time.
-REMEMBERED_WORDS = 1 << 18
+REMEMBERED_WORDS = 1 << 17
 
 _RUNS = [(re.compile(pattern), mark) for pattern, mark in ((r"[^\W\d_a-zß-öø-ÿ]{2,}", "AA"), (r"[^\W\d_A-ZÀ-ÖØ-Þ]+", "a"), (r"\d+", "0"))]
 
@@ -126,7 +126,7 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, sample: int = SAM
 
 def _score(batches: Iterable[pa.RecordBatch], model: QualityModel) -> Iterator[pa.RecordBatch]:
     counter = TermCounter(model.terms)
-    for batch in slices(batches, limit=1 << 20):
+    for batch in slices(batches, limit=1 << 19):
         for start in range(0, len(batch), 1000):
             part = batch.slice(start, 1000)
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(model.score(counter(part["text"])), pa.float64())], ["doc_id", "score"])

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text that a task works on at a time, in bytes; a longer text is a slice of its own.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 #: The characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\v\f\r"
