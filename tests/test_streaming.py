@@ -201,6 +201,22 @@ def test_labelled_lake_rows_of_one_day_reach_several_tasks(spark, export):
     assert one[2] > 1 and routed.select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_compacted_lake_keeps_rows_appended_later(spark, export, scratch_dir):
+    small, root = f"{scratch_dir}/small lake", f"{scratch_dir}/compacted"
+    reads = qc_transform(export).dropDuplicates(MESSAGE_KEY)
+    days = sorted(row[0] for row in reads.select("processing_date").distinct().collect())
+    lake.write_lake(reads.where(F.col("processing_date") != days[-1]).repartition(4), small)
+    assert lake.compact_lake(spark, small, root) and lake.compact_lake(spark, small, root) is None
+    before = set(lake.read_versioned_lake(spark, root).inputFiles())
+    lake.write_lake(reads.where(F.col("processing_date") == days[-1]), small, mode="append")
+    expected = spark_rows(reads.select(*LAKE_COLUMNS))
+    assert_same_rows(spark_rows(lake.read_versioned_lake(spark, root, small)), expected)
+    # Only the day that got new files is written again.
+    lake.compact_lake(spark, small, root)
+    assert before < set(lake.read_versioned_lake(spark, root).inputFiles())
+    assert_same_rows(spark_rows(lake.read_versioned_lake(spark, root)), expected)
+
+
 def test_user_sql_reads_only_the_partitions_it_asks_for(spark, export, scratch_dir):
     lake.write_lake(qc_transform(export), f"{scratch_dir}/lake")
     found = lake.query_lake(spark, f"{scratch_dir}/lake", "SELECT count(*) AS n FROM {lake} WHERE processing_date = :day", {"day": "2026-03-10"})
