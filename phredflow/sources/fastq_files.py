@@ -4,13 +4,14 @@ Input rows have the binaryFile schema (path, modificationTime, length, content),
 whether they come from `spark.read.format("binaryFile")`, a file stream of a
 landing folder, or a table holding such rows. Each file is framed inside the task
 that holds it: lines become an array and records are cut from it by position,
-with no shuffle.
+with no shuffle. Such a row holds at most 2 GB; `folder_records` reads files of any
+size from a folder, cut into splits by line.
 """
 
 import gzip
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -95,3 +96,33 @@ def fastq_records(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 def fastq_rejects(files: DataFrame) -> DataFrame:
     return rejects_from_lines(file_lines(files))
+
+
+def folder_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the files in a folder with their place in the file: `path`, `line_no` from 0, `line`.
+
+    Spark cuts plain files into splits and decompresses gzip files as a stream, so no task
+    holds a whole file. Each split's lines are counted first, which tells where the lines
+    of the next one start.
+    """
+    found = (
+        spark.read.option("lineSep", "\n").text(folder)
+        .select("value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"))
+        .withColumn("seq", F.monotonically_increasing_id())
+    )
+    # One row per split; ids of a split's lines follow each other.
+    splits = found.groupBy("path", "split").agg(F.min("seq").alias("first"), F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("path").orderBy("split")) - F.col("n")
+    starts = splits.select("path", "split", (before - F.col("first")).alias("shift"))
+    line = F.regexp_replace(decode_utf8(F.col("value").cast("binary")), r"\r\z", "")
+    return found.join(starts, ["path", "split"]).select("path", (F.col("seq") + F.col("shift")).alias("line_no"), line.alias("line"))
+
+
+def folder_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete four-line records of the files in a folder; record_no counts from 1 per file."""
+    nth = F.col("line_no") % 4
+    records = folder_lines(spark, folder).groupBy("path", (F.floor(F.col("line_no") / 4) + 1).alias("record_no")).agg(
+        F.count(F.lit(1)).alias("n"),
+        *(F.max(F.when(nth == i, F.col("line"))).alias(name) for i, name in ((0, "read_id"), (1, "dna_sequence"), (3, "quality_string"))),
+    )
+    return records.where("n = 4").select(*RECORD_COLUMNS)

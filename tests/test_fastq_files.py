@@ -80,3 +80,16 @@ def test_ingest_dedupes_repeated_paths(spark, scratch_dir):
     spark.createDataFrame(rows + rows[:2], LANDED_FILE).write.parquet(f"{scratch_dir}/fastq_files.parquet")
     got = files.fastq_file_ingest(spark, scratch_dir).collect()
     assert_same_rows([tuple(r) for r in got], expected_records())
+
+
+def test_files_cut_into_splits_give_the_same_records(spark, tmp_path):
+    for name, content in FILES.items():
+        (tmp_path / name).write_bytes(content)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "30b")
+    try:
+        assert fastq_files.folder_lines(spark, str(tmp_path)).where("path like '%/plain.fq'").select("path").count() == 8
+        got = fastq_files.folder_records(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert_same_rows([(r.path.rsplit("/", 1)[1], *r[1:]) for r in got], expected_records())
