@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from phredflow.llm.store import settle
 from phredflow.llm.text import slices
-from phredflow.llm.tokens import tokenizer_json, word_encoder
+from phredflow.llm.tokens import ENCODED_BYTES, tokenizer_json, word_encoder
 
 #: Tokens that a sequence holds.
 SEQUENCE_TOKENS = 4096
@@ -28,7 +28,7 @@ TASK_PIECES = 1 << 16
 
 def _cut(batches: Iterable[pa.RecordBatch], definition: str, capacity: int) -> Iterator[pa.RecordBatch]:
     encode = word_encoder(definition)
-    for batch in slices(batches):
+    for batch in slices(batches, limit=ENCODED_BYTES):
         ids, bounds = encode(batch["text"])
         sizes = np.diff(bounds)
         pieces = -(-sizes // capacity)

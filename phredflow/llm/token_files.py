@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from phredflow.llm.store import settle
 from phredflow.llm.text import slices, utf8
-from phredflow.llm.tokens import tokenizer_json, word_encoder
+from phredflow.llm.tokens import ENCODED_BYTES, tokenizer_json, word_encoder
 
 #: Longest code word, in bits: up to 2 ** 20 different ids have a code.
 MAX_BITS = 20
@@ -129,7 +129,7 @@ def decode(bits: pa.Array, checkpoints: pa.Array, sizes: np.ndarray, symbol: np.
 
 def _tokenize(batches: Iterable[pa.RecordBatch], definition: str) -> Iterator[pa.RecordBatch]:
     encoder = word_encoder(definition)
-    for batch in slices(batches):
+    for batch in slices(batches, limit=ENCODED_BYTES):
         ids, bounds = encoder(batch["text"])
         ids = ids.astype("<u4") if ids.max(initial=0) >> 16 else ids.astype("<u2")
         yield pa.RecordBatch.from_arrays(

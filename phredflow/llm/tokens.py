@@ -19,7 +19,10 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
 #: Words whose ids a worker process remembers at a time.
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 3 << 18
+
+#: Bytes of text encoded at a time: more than other tasks take, as each distinct word is looked up once.
+ENCODED_BYTES = 4 << 20
 
 
 def tokenizer_json(path: str | None = None) -> str:
