@@ -23,7 +23,7 @@ def find_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each document's text without lines that occur earlier, and where they were."""
+    """Each document's text without lines and sentences that occur earlier, and where they were."""
     return repeated_lines.remove_repeated_lines(read(spark, tables_dir, "documents"))
 
 

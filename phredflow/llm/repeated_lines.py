@@ -1,11 +1,11 @@
-"""Removal of lines that documents repeat."""
+"""Removal of lines and sentences that documents repeat."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -14,54 +14,89 @@ from pyspark.sql import functions as F
 from phredflow.llm.store import settle
 from phredflow.llm.text import slices
 
-#: Lines of fewer words stay: they come up by chance, not by copying.
+#: Sentences of fewer words stay: they come up by chance, not by copying.
 LEAST_WORDS = 8
 
+#: Characters of a sentence in a longer line; a shorter one ("Dr.", "Yes!") is joined to its neighbour.
+LEAST_CHARS = 20
+
+#: Where a sentence ends: scripts without spaces have their own full stops.
+_STOP = re.compile(r"(?:(?<=[.!?…])|(?<=[.!?…][\"'”’»)\]]))\s+|[。！？｡]+[”’」』）]*\s*")
+
+
+def sentences(line: str) -> list[int]:
+    """Bounds of the line's sentences, each with the white space after it; a line without stops is one."""
+    bounds = [0]
+    for stop in _STOP.finditer(line):
+        if stop.end() - bounds[-1] >= LEAST_CHARS and len(line) - stop.end() >= LEAST_CHARS:
+            bounds.append(stop.end())
+    return [*bounds, len(line)]
+
 
 def _digests(batches: Iterable[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         rows, places, digests = [], [], []
         for row, text in enumerate(batch["text"].to_pylist()):
-            for place, line in enumerate((text or "").split("\n")):
-                words = line.lower().split()
-                if len(words) >= least_words:
-                    rows.append(row)
-                    places.append(place)
-                    digests.append(xxhash.xxh3_128_digest(" ".join(words)))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()), pa.array(digests, pa.binary())], ["doc_id", "line", "digest"])
+            place = 0
+            for line in (text or "").split("\n"):
+                bounds = sentences(line)
+                for place, (start, end) in enumerate(zip(bounds, bounds[1:]), place):
+                    words = line[start:end].lower().split()
+                    if len(words) >= least_words:
+                        rows.append(row)
+                        places.append(place)
+                        digests.append(xxhash.xxh3_128_digest(" ".join(words)))
+                place += 1
+        yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array(rows, pa.int64())), pa.array(places, pa.int32()), pa.array(digests, pa.binary())], ["doc_id", "place", "digest"])
+
+
+def cut(text: str, gone: set[int]) -> tuple[str, list[dict[str, int]]]:
+    """``text`` without the sentences numbered in ``gone``, and their places; a line that loses all goes with its line feed."""
+    kept, spans, place, at = [], [], 0, 0
+    for line in text.split("\n"):
+        bounds = sentences(line)
+        left, first = [], len(spans)
+        for place, (start, end) in enumerate(zip(bounds, bounds[1:]), place):
+            if place not in gone:
+                left.append(line[start:end])
+            elif len(spans) > first and spans[-1]["end"] == at + start:
+                spans[-1]["end"] = at + end
+            else:
+                spans.append({"start": at + start, "end": at + end})
+        if left:
+            kept.append("".join(left))
+        place += 1
+        at += len(line) + 1
+    return "\n".join(kept), spans
 
 
 def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        kept, spans, sizes, removed = [], [], [], []
-        for text, lines in zip(batch["text"].to_pylist(), batch["lines"].to_pylist()):
-            parts = (text or "").split("\n")
-            ends = np.cumsum([len(part) + 1 for part in parts])
-            gone = set(lines or ())
-            spans.append([{"start": int(ends[i]) - len(parts[i]) - 1, "end": int(ends[i]) - 1} for i in sorted(gone)])
-            removed.append(sum(span["end"] - span["start"] for span in spans[-1]))
-            sizes.append(int(ends[-1]) - 1)
-            kept.append("\n".join(part for i, part in enumerate(parts) if i not in gone) if gone else text)
+        texts = batch["text"].to_pylist()
+        cuts = [cut(text, set(gone)) if gone else (text, []) for text, gone in zip(texts, batch["places"].to_pylist())]
+        sizes = [len(text or "") for text in texts]
+        removed = [sum(span["end"] - span["start"] for span in spans) for _, spans in cuts]
         span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(kept, pa.string()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(spans, span)], ["doc_id", "text", "n_chars", "n_removed", "removed"])
+        columns = [batch["doc_id"], pa.array([text for text, _ in cuts], pa.string()), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array([spans for _, spans in cuts], span)]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "n_chars", "n_removed", "removed"])
 
 
 def remove_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Every document without the lines that occur earlier: ``doc_id, text, n_chars, n_removed, removed``.
+    """Every document without the sentences that occur earlier: ``doc_id, text, n_chars, n_removed, removed``.
 
-    Lines are equal if they have the same words, whatever their case and spacing. The first in
-    order of ``doc_id`` and place stays, in the same document too; ``removed`` has the others'
-    places in the original text, in code points. Lines under ``least_words`` words stay. Null text
-    stays null. ``doc_id`` identifies a document: rows that repeat it lose the same lines. Columns
+    Lines are cut into sentences, so a copied passage is found inside a longer line too. Sentences
+    are equal if they have the same words, whatever their case and spacing. The first in order of
+    ``doc_id`` and place stays, in the same document too; ``removed`` has the others' places in the
+    original text, in code points. Sentences under ``least_words`` words stay. Null text stays null. ``doc_id`` identifies a document: rows that repeat it lose the same lines. Columns
     besides ``doc_id`` and ``text`` are not read.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", "text")
-    lines = settle(texts.mapInArrow(partial(_digests, least_words=least_words), f"doc_id {kind}, line int, digest binary"), "lines")
-    place = F.struct("doc_id", "line")
-    repeated = lines.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("digest", "first")
-    # Both joins merge sorted sides at every size; from written files, Spark can split the rows of a very common line over several tasks.
-    later = lines.join(settle(repeated, "repeated-lines").hint("merge"), "digest").where(place != F.col("first"))
-    gone = settle(later.groupBy("doc_id").agg(F.collect_set("line").alias("lines")), "removed-lines")
+    found = settle(texts.mapInArrow(partial(_digests, least_words=least_words), f"doc_id {kind}, place int, digest binary"), "sentences")
+    place = F.struct("doc_id", "place")
+    repeated = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("digest", "first")
+    # Both joins merge sorted sides at every size; from written files, Spark can split the rows of a very common sentence over several tasks.
+    later = found.join(settle(repeated, "repeated-sentences").hint("merge"), "digest").where(place != F.col("first"))
+    gone = settle(later.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "removed-sentences")
     span = "array<struct<start: bigint, end: bigint>>"
     return texts.join(gone.hint("merge"), "doc_id", "left").mapInArrow(_without, f"doc_id {kind}, text string, n_chars bigint, n_removed bigint, removed {span}")

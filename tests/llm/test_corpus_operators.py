@@ -114,6 +114,15 @@ def test_repeated_lines_keep_the_first(documents, by_id):
         assert [(span.start, span.end) for span in found[i].removed] == gone
 
 
+def test_copied_sentences_go_from_within_a_longer_line(spark):
+    passage = ". ".join(prose(seed, 12) for seed in range(40, 44)) + "."
+    before, after = f"{prose(50, 9)}. ", f"{prose(51, 9)}."
+    table = spark.createDataFrame([(1, passage), (2, f"{before}{passage} {after}")], "doc_id long, text string")
+    first, second = repeated_lines.remove_repeated_lines(table).orderBy("doc_id").collect()
+    assert (first.text, second.text) == (passage, before + after)
+    assert [(span.start, span.end) for span in second.removed] == [(len(before), len(before) + len(passage) + 1)]
+
+
 def test_near_copies_are_all_that_close_fingerprints_reach(documents, by_id):
     prints = {}
     for i, text in by_id.items():
