@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import pyarrow as pa
 import xxhash
@@ -14,9 +13,6 @@ from pyspark.sql import functions as F
 from phredflow.llm.store import settle
 from phredflow.llm.text import slices
 
-#: Sentences of fewer words stay: they come up by chance, not by copying.
-LEAST_WORDS = 8
-
 #: Characters of a sentence in a longer line; a shorter one ("Dr.", "Yes!") is joined to its neighbour.
 LEAST_CHARS = 20
 
@@ -33,7 +29,7 @@ def sentences(line: str) -> list[int]:
     return [*bounds, len(line)]
 
 
-def _digests(batches: Iterable[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
+def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         rows, places, digests = [], [], []
         for row, text in enumerate(batch["text"].to_pylist()):
@@ -42,7 +38,7 @@ def _digests(batches: Iterable[pa.RecordBatch], least_words: int) -> Iterator[pa
                 bounds = sentences(line)
                 for place, (start, end) in enumerate(zip(bounds, bounds[1:]), place):
                     words = line[start:end].lower().split()
-                    if len(words) >= least_words:
+                    if words:
                         rows.append(row)
                         places.append(place)
                         digests.append(xxhash.xxh3_128_digest(" ".join(words)))
@@ -81,18 +77,19 @@ def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "n_chars", "n_removed", "removed"])
 
 
-def remove_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """Every document without the sentences that occur earlier: ``doc_id, text, n_chars, n_removed, removed``.
 
     Lines are cut into sentences, so a copied passage is found inside a longer line too. Sentences
     are equal if they have the same words, whatever their case and spacing. The first in order of
     ``doc_id`` and place stays, in the same document too; ``removed`` has the others' places in the
-    original text, in code points. Sentences under ``least_words`` words stay. Null text stays null. ``doc_id`` identifies a document: rows that repeat it lose the same lines. Columns
-    besides ``doc_id`` and ``text`` are not read.
+    original text, in code points. Lines count however short they are; only blank ones stay. Null
+    text stays null. ``doc_id`` identifies a document: rows that repeat it lose the same sentences.
+    Columns besides ``doc_id`` and ``text`` are not read.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", "text")
-    found = settle(texts.mapInArrow(partial(_digests, least_words=least_words), f"doc_id {kind}, place int, digest binary"), "sentences")
+    found = settle(texts.mapInArrow(_digests, f"doc_id {kind}, place int, digest binary"), "sentences")
     place = F.struct("doc_id", "place")
     repeated = found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("digest", "first")
     # Both joins merge sorted sides at every size; from written files, Spark can split the rows of a very common sentence over several tasks.

@@ -104,7 +104,7 @@ def test_repeated_lines_keep_the_first(documents, by_id):
         left, gone, at = [], [], 0
         for line in by_id[i].split("\n"):
             key = tuple(line.lower().split())
-            if len(key) >= 8 and key in seen:
+            if key and key in seen:
                 gone.append((at, at + len(line)))
             else:
                 left.append(line)
@@ -114,6 +114,13 @@ def test_repeated_lines_keep_the_first(documents, by_id):
         assert [(span.start, span.end) for span in found[i].removed] == gone
 
 
+def test_short_lines_and_lines_without_spaces_go_too(spark):
+    lines = "All rights reserved.\n}\n\n他今天去了北京的图书馆。"
+    table = spark.createDataFrame([(1, lines), (2, f"{lines}\n\nnew")], "doc_id long, text string")
+    first, second = repeated_lines.remove_repeated_lines(table).orderBy("doc_id").collect()
+    assert (first.text, second.text) == (lines, "\n\nnew")
+
+
 def test_copied_sentences_go_from_within_a_longer_line(spark):
     passage = ". ".join(prose(seed, 12) for seed in range(40, 44)) + "."
     before, after = f"{prose(50, 9)}. ", f"{prose(51, 9)}."
