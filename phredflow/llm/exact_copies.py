@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phredflow.llm.store import settle
+from phredflow.llm.store import settle, settle_numbered
 
 #: Bytes of normalised text in a block.
 BLOCK_BYTES = 1 << 16
@@ -80,6 +80,11 @@ def exact_copies(documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
 
 
 def drop_exact_copies(documents: DataFrame) -> DataFrame:
-    """``documents`` without the rows that ``exact_copies`` lets go; all columns stay as they are."""
-    gone = settle(exact_copies(documents).where("not kept").select("doc_id"), "copies")
-    return documents.join(gone, "doc_id", "left_anti").select(*documents.columns)
+    """One row of each group of equal texts, chosen like in ``exact_copies``; all columns stay as they are.
+
+    Rows that repeat a whole document, id included, are copies like others.
+    """
+    rows = settle_numbered(documents, "numbered-documents")
+    named = rows.select(F.struct("row.doc_id", "row_id").alias("doc_id"), "row.text")
+    gone = settle(exact_copies(named).where("not kept").select("doc_id.row_id"), "copies")
+    return rows.join(gone, "row_id", "left_anti").select("row.*")

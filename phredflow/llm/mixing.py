@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phredflow.llm.store import settle
+from phredflow.llm.store import settle, settle_numbered
 
 #: Weights of the sources in code point order, repeating; null comes last.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -108,13 +108,13 @@ def _draws(targets: DataFrame, blocks: int, splits: int, seed: int) -> DataFrame
     return permuted.join(numbers, same).select(permuted["source"], "block", permuted["epoch"], "shard")
 
 
-def _placed(documents: DataFrame, seed: int) -> DataFrame:
+def _placed(documents: DataFrame, seed: int, drawn_by: str) -> DataFrame:
     """Each document's place in a random order of its source: ``doc_id, source, size, start``, in words.
 
     The order is summed in 4,096 slices per source first, so a large source is no single task.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
-    sized = settle(documents.select("doc_id", "source", size.alias("size"), F.xxhash64(F.lit(seed), "doc_id").alias("order")), "document-sizes")
+    sized = settle(documents.select("doc_id", "source", size.alias("size"), F.xxhash64(F.lit(seed), drawn_by).alias("order")), "document-sizes")
     sized = sized.withColumn("slice", F.shiftrightunsigned("order", 52))
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("n"))
     slices = slices.withColumn("before", F.sum("n").over(Window.partitionBy("source").orderBy("slice")) - F.col("n"))
@@ -124,7 +124,7 @@ def _placed(documents: DataFrame, seed: int) -> DataFrame:
     return joined.select("doc_id", "d.source", "size", (F.col("before") + F.col("within")).alias("start"))
 
 
-def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, blocks: int = BLOCKS, splits: int = SPLITS, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, blocks: int = BLOCKS, splits: int = SPLITS, seed: int = SEED, drawn_by: str = "doc_id") -> tuple[DataFrame, DataFrame]:
     """Mix all sources to their target weights, measured in words.
 
     Gives the documents, ``doc_id, source, size, source_size, target, taken``, and the mix: ``shard``
@@ -132,9 +132,10 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_
     ``first_word`` and ``n_words``. A source is cut into ``blocks`` blocks of equal length, so it
     comes within half a block of its target and a document may be taken in parts. Null text has no
     words and null is a source of its own; rows that repeat an id are documents of their own.
-    Columns besides ``doc_id``, ``text`` and ``source`` are not read. Reruns give the same mix.
+    A document's place in the random order of its source follows from its ``drawn_by`` column. Columns
+    besides that, ``doc_id``, ``text`` and ``source`` are not read. Reruns give the same mix.
     """
-    placed = settle(_placed(documents, seed), "placed-documents")
+    placed = settle(_placed(documents, seed, drawn_by), "placed-documents")
     targets = settle(source_targets(placed, weights, max_epochs), "source-targets")
     draws = settle(_draws(targets, blocks, splits, seed), "drawn-blocks")
     known = placed.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source"))).select("doc_id", "d.source", "size", "start", "source_size", "target")
@@ -155,10 +156,13 @@ def mixed_documents(documents: DataFrame, seed: int = SEED) -> DataFrame:
     """``documents`` as the mix takes them: each whole row as often as its words are taken.
 
     A part of a document counts as the chance of one more whole copy, so sources keep their targets
-    on average and texts stay whole. Documents without words are in no mix. All columns stay.
+    on average and texts stay whole. Documents without words are in no mix. Rows that repeat a
+    ``doc_id``, or have none, are documents of their own. All columns stay.
     """
-    totals, _ = mix_sources(documents, seed=seed)
-    copies = F.floor(F.col("taken") / F.col("size") + _uniform(seed + 1, F.col("doc_id"))).cast("int")
-    often = settle(totals.where("taken > 0").select("doc_id", copies.alias("copies")).where("copies > 0").distinct(), "document-copies")
-    named = documents.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
-    return named.join(often, F.col("id") == F.col("doc_id")).select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+    # Numbers may differ between runs, so draws go by id and text instead.
+    drawn = F.xxhash64("row.doc_id", "row.text")
+    rows = settle_numbered(documents, "numbered-documents")
+    totals, _ = mix_sources(rows.select(F.col("row_id").alias("doc_id"), "row.text", "row.source", drawn.alias("drawn")), seed=seed, drawn_by="drawn")
+    taken = settle(totals.where("taken > 0").select(F.col("doc_id").alias("row_id"), (F.col("taken") / F.col("size")).alias("times")), "taken-documents")
+    copies = F.floor(F.col("times") + _uniform(seed + 1, drawn)).cast("int")
+    return rows.join(taken, "row_id").select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phredflow.llm.components import component_roots
-from phredflow.llm.store import settle
+from phredflow.llm.store import settle, settle_numbered
 from phredflow.llm.text import slices, utf8, word_bounds
 
 SHINGLE_WORDS = 4
@@ -151,6 +151,11 @@ def near_copies(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_di
 
 
 def drop_near_copies(documents: DataFrame) -> DataFrame:
-    """``documents`` with the smallest ``doc_id`` of each group of near copies; all columns stay."""
-    gone = settle(near_copies(documents).where("doc_id != component_id").select("doc_id"), "near-copies")
-    return documents.join(gone, "doc_id", "left_anti").select(*documents.columns)
+    """One row of each group of near copies, that with the smallest ``doc_id``; all columns stay.
+
+    Rows that repeat a ``doc_id`` are documents of their own.
+    """
+    rows = settle_numbered(documents, "numbered-documents")
+    named = rows.select(F.struct("row.doc_id", "row_id").alias("doc_id"), "row.text")
+    gone = settle(near_copies(named).where("doc_id != component_id").select("doc_id.row_id"), "near-copies")
+    return rows.join(gone, "row_id", "left_anti").select("row.*")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from phredflow.session import run_folder
 
@@ -16,3 +17,8 @@ def settle(rows: DataFrame, job: str) -> DataFrame:
     path = run_folder(rows.sparkSession, job)
     rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def settle_numbered(rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` settled as ``row_id, row``: a number of its own for each, even where ids repeat or are null."""
+    return settle(rows.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("row")), job)

@@ -97,6 +97,21 @@ def test_rows_that_repeat_a_whole_document_stay_together(documents):
     assert twice.where("kept").count() == 2 * twice.where("kept").select("doc_id").distinct().count()
 
 
+def test_one_row_is_kept_of_a_document_that_was_loaded_twice(spark):
+    rows = [(1, prose(60, 90)), (2, prose(61, 90)), (None, prose(62, 90)), (None, prose(63, 90))]
+    once = spark.createDataFrame(rows, "doc_id long, text string")
+    for drop in (exact_copies.drop_exact_copies, simhash.drop_near_copies):
+        assert sorted(drop(once.union(once)).collect(), key=str) == sorted(once.collect(), key=str)
+
+
+def test_rows_with_the_same_id_or_none_are_mixed_by_themselves(spark):
+    # The second source is large, so the first is taken as often as allowed.
+    rows = [((7, None)[i % 2], prose(100 + i, 50), "a") for i in range(20)] + [(i, prose(200 + i, 500), "b") for i in range(20)]
+    mixed = mixing.mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    copies = Counter(row.text for row in mixed.where("source = 'a'").collect())
+    assert copies == {text: 3 for _, text, source in rows if source == "a"}
+
+
 def test_repeated_lines_keep_the_first(documents, by_id):
     found = {row.doc_id: row for row in repeated_lines.remove_repeated_lines(documents).collect()}
     seen = set()
