@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phredflow.llm import exact_copies, language, mixing, neighbours, packing, quality, repeated_bytes, repeated_lines, simhash, token_files
+from phredflow.llm import exact_copies, language, mixing, neighbours, packing, quality, repeated_bytes, repeated_lines, sharding, simhash, token_files
 from phredflow.tables import read
 
 
@@ -63,3 +63,9 @@ def classify_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of each document's token pieces in sequences of 4096 tokens."""
     return packing.pack_documents(read(spark, tables_dir, "documents"))
+
+
+def shard_documents(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:
+    """Shard and slot of each document; the shards' sizes in bytes are near equal."""
+    placed = sharding.place_in_shards(read(spark, tables_dir, "documents"), shards)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
