@@ -13,9 +13,10 @@ from phredflow.schemas import LAKE_COLUMNS, MESSAGE_KEY
 from phredflow.session import run_folder
 from phredflow.sources import bus, fastq_files, lake
 from phredflow.sources.serving_store import ServingTable
-from phredflow.streaming import queries
+from phredflow.streaming import alerts, queries
+from phredflow.operators import bus_order
 from phredflow.operators.qc import qc_transform
-from phredflow.plans.reads import HEADER_TAP_SQL, QC_READS_SQL, SCORED_MESSAGES_SQL
+from phredflow.plans.reads import HEADER_TAP_SQL, QC_READS_SQL, SCORED_MESSAGES_SQL, scored
 from phredflow.plans.serving import SERVING_REBUILD_SQL
 
 ONCE = {"availableNow": True}
@@ -124,6 +125,28 @@ def live_mutation_counts(spark, tables_dir):
     return _windowed(spark, tables_dir, "live_mutation_counts", queries.live_mutation_counts)
 
 
+def patient_finding_alerts(spark, tables_dir, min_reads=alerts.DEFAULT_MIN_READS):
+    """Alerts raised while the bus export is replayed, one per patient and finding, read back from their table."""
+    folder = run_folder(spark, "patient_finding_alerts")
+    manifest = tables.read(spark, tables_dir, tables.READ_MANIFEST)
+    raised = alerts.patient_finding_alerts(qc_transform(bus_records(spark, tables_dir)), manifest, min_reads)
+    queries.start_table_sink(raised, f"{folder}/alerts", f"{folder}/checkpoint", ONCE).awaitTermination()
+    return spark.read.schema(alerts.ALERT_SCHEMA).parquet(f"{folder}/alerts")
+
+
+def late_row_drops(spark, tables_dir):
+    """Messages that the daily metrics drop when input arrives day by day, with the metrics of all others beside them.
+
+    Both are written as tables: `dropped`, which is returned, and `metrics`, windows still open included.
+    """
+    folder = run_folder(spark, "late_row_drops")
+    bus_order.late_row_drops(tables.bus_messages(spark, tables_dir)).write.parquet(f"{folder}/dropped")
+    dropped = spark.read.parquet(f"{folder}/dropped")
+    counted = scored(spark, tables_dir).join(dropped.select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti")
+    queries.window_metrics(counted.withColumn("w", F.window("timestamp", queries.DAY))).write.parquet(f"{folder}/metrics")
+    return dropped
+
+
 def fastq_file_stream(spark, tables_dir):
     """Landed files streamed once each into records, incomplete tails quarantined."""
     folder = run_folder(spark, "fastq_file_stream")
@@ -200,3 +223,29 @@ LIVE_MUTATION_COUNTS_SQL = (
     SCORED_MESSAGES_SQL + _CLOSED_WINDOWS_SQL_CTE + "SELECT window_start, mutation_detected, count(*) AS n_reads "
     "FROM closed WHERE quality_score >= 30 GROUP BY window_start, mutation_detected"
 )
+
+# Pairs of patient and finding that enough distinct reads carry; each is alerted at the third read.
+PATIENT_FINDING_ALERTS_SQL = (
+    SCORED_MESSAGES_SQL
+    + """SELECT m.patient_id, l.mutation_detected, 3 AS n_reads
+FROM lake l JOIN read_manifest m ON m.read_id = l.read_id
+WHERE l.mutation_detected <> 'NONE' AND m.patient_id IS NOT NULL
+GROUP BY m.patient_id, l.mutation_detected HAVING count(DISTINCT l.read_id) >= 3"""
+)
+
+LATE_ROW_DROPS_SQL = """
+WITH msg AS (
+    SELECT topic, "partition", "offset", any_value("timestamp") AS "timestamp"
+    FROM read_messages GROUP BY topic, "partition", "offset"
+), arrived AS (
+    SELECT *, date_trunc('day', timezone('UTC', "timestamp")) AS day,
+           CAST(timezone('UTC', max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset")) AS DATE) AS batch_date
+    FROM msg
+), watermarks AS (
+    SELECT batch_date, max(max(timezone('UTC', "timestamp"))) OVER (
+               ORDER BY batch_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 1 HOUR AS watermark
+    FROM arrived GROUP BY batch_date
+)
+SELECT topic, "partition", "offset", "timestamp", day AS window_start, batch_date
+FROM arrived JOIN watermarks USING (batch_date) WHERE day + INTERVAL 1 DAY <= watermark
+"""

@@ -23,7 +23,7 @@ def serving_scan(cells: DataFrame) -> DataFrame:
     older cells current. Absent cells default to 'Unknown', 0.0 and ''. A quality
     that is not a decimal number fails the job, whatever the session's cast mode.
     """
-    quality = F.trim(decode_utf8(F.col("q")))
+    quality = F.regexp_replace(decode_utf8(F.col("q")), r"(?U)^\s+|\s+$", "")
     number = F.when(quality.isNull() | quality.rlike(NUMBER), quality.cast("double")).otherwise(
         F.raise_error(F.concat(F.lit("quality cell is not a number: "), quality)).cast("double")
     )

@@ -92,6 +92,17 @@ def header_tap(records: DataFrame) -> DataFrame:
     return decoded.select(*MESSAGE_KEY, "timestamp", first_line(F.col("raw_fastq")).alias("read_id"))
 
 
+def windowed_messages(records: DataFrame, window: str, delay: str) -> DataFrame:
+    """A stream of distinct scored messages with their tumbling window `w` of record time.
+
+    Copies are told within their window, so a message is late only once its window has closed,
+    and the keys of closed windows are forgotten.
+    """
+    scored = scored_messages(records.withWatermark("timestamp", delay))
+    windowed = scored.select(*MESSAGE_KEY, F.window("timestamp", window).alias("w"), "quality_score", "mutation_detected")
+    return windowed.dropDuplicates([*MESSAGE_KEY, "w"])
+
+
 def live_metrics(
     records: DataFrame,
     window: str = DAY,
@@ -99,13 +110,13 @@ def live_metrics(
     min_quality: float = DEFAULT_MIN_QUALITY,
 ) -> DataFrame:
     """QC metrics per tumbling window of record time, emitted once closed (append mode)."""
-    scored = (
-        scored_messages(records.withWatermark("timestamp", delay))
-        .select(*MESSAGE_KEY, "timestamp", "quality_score", "mutation_detected")
-        .dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    )
+    return window_metrics(windowed_messages(records, window, delay), min_quality)
+
+
+def window_metrics(windowed: DataFrame, min_quality: float = DEFAULT_MIN_QUALITY) -> DataFrame:
+    """QC metrics per window `w` over distinct scored messages; batch or stream."""
     passed = F.col("quality_score") >= F.lit(float(min_quality))
-    agg = scored.groupBy(F.window("timestamp", window).alias("w")).agg(
+    agg = windowed.groupBy("w").agg(
         F.count(F.lit(1)).alias("n_reads"),
         F.count_if(~passed).alias("n_rejected"),
         F.count_if(passed & (F.col("mutation_detected") != NO_MATCH)).alias("n_pathogenic"),
@@ -139,13 +150,8 @@ def live_mutation_counts(
 
     The watermark follows all messages' record times, rejects included.
     """
-    scored = (
-        scored_messages(records.withWatermark("timestamp", delay))
-        .select(*MESSAGE_KEY, "timestamp", "quality_score", "mutation_detected")
-        .dropDuplicatesWithinWatermark(MESSAGE_KEY)
-    )
-    passing = scored.filter(F.col("quality_score") >= F.lit(float(min_quality)))
-    agg = passing.groupBy(F.window("timestamp", window).alias("w"), "mutation_detected").agg(
+    passing = windowed_messages(records, window, delay).filter(F.col("quality_score") >= F.lit(float(min_quality)))
+    agg = passing.groupBy("w", "mutation_detected").agg(
         F.count(F.lit(1)).alias("n_reads")
     )
     return agg.select(F.col("w.start").alias("window_start"), "mutation_detected", "n_reads")

@@ -63,6 +63,8 @@ CASES = {
     "live_metrics": (streams.live_metrics, streams.LIVE_METRICS_SQL),
     "anomaly_alerts": (streams.anomaly_alerts, streams.ANOMALY_ALERTS_SQL),
     "live_mutation_counts": (streams.live_mutation_counts, streams.LIVE_MUTATION_COUNTS_SQL),
+    "patient_finding_alerts": (streams.patient_finding_alerts, streams.PATIENT_FINDING_ALERTS_SQL),
+    "late_row_drops": (streams.late_row_drops, streams.LATE_ROW_DROPS_SQL),
     "raw_archive": (lake.raw_archive, lake.RAW_ARCHIVE_SQL),
     "lake_backfill": (lake.lake_backfill, lake.LAKE_BACKFILL_SQL),
     "lake_sql": (lake.lake_sql, lake.LAKE_SQL_SQL),
