@@ -7,9 +7,8 @@ from phredflow import tables
 from phredflow.operators import dashboard, reports, serving
 from phredflow.plans.reads import SCORED_MESSAGES_SQL, bus, lake_rows, utf8_text_sql
 from phredflow.operators.qc import qc_transform
-from phredflow.schemas import SERVING_COLUMNS
 from phredflow.sources import serving_cells
-from phredflow.sources.serving_store import write_snapshot
+from phredflow.sources.serving_store import ServingTable, write_snapshot
 from phredflow.session import run_folder
 
 
@@ -102,11 +101,14 @@ def serving_lake_reconcile(spark, tables_dir):
     return reports.serving_lake_reconcile(lake_rows(spark, tables_dir), served_from_bus(spark, tables_dir))
 
 
-def serving_rebuild(spark, tables_dir):
-    """Fold the lake history into one fresh snapshot table and return it."""
-    path = f"{run_folder(spark, 'serving_rebuild')}/snapshot"
-    write_snapshot(serving.latest_per_read(lake_rows(spark, tables_dir)), path)
-    return spark.read.parquet(path).select(*SERVING_COLUMNS)
+def serving_rebuild(spark, tables_dir, path: str | None = None):
+    """Fold the lake history into one snapshot that replaces the serving table at `path`, and return the table.
+
+    Without a path, the table is a new one.
+    """
+    table = ServingTable(path or f"{run_folder(spark, 'serving_rebuild')}/serving")
+    table.rebuild(lake_rows(spark, tables_dir))
+    return table.read(spark)
 
 
 # Reference SQL (DuckDB dialect) stating what the serving queries return, over the

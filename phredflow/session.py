@@ -55,8 +55,9 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def plain_path(path: str) -> str:
+    """The path without scheme and host, as it ends every full name of a file under it."""
+    return "/" + path.split("://", 1)[-1].split("/", 1)[-1] if "://" in path else path.removeprefix("file:")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -66,8 +67,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def default_parallelism(spark: SparkSession) -> int:
-    return max(int(spark.sparkContext.defaultParallelism), 1)
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    if not exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(p)]
 
 
-__all__ = ["build_session", "shared_root", "run_folder", "exists"]
+__all__ = ["build_session", "shared_root", "run_folder", "plain_path", "exists", "children"]
