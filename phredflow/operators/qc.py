@@ -18,9 +18,10 @@ def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per message (topic, partition, offset); exported copies collapse.
 
     Apply it to the narrowest projection a job needs, so the shuffle carries
-    only those columns.
+    only those columns. Rows are dealt out by message first: copies are so few that
+    looking for them before the shuffle would only sort every payload once more.
     """
-    return df.dropDuplicates(MESSAGE_KEY)
+    return df.repartition(*MESSAGE_KEY).dropDuplicates(MESSAGE_KEY)
 
 
 def decode_payload(envelope: DataFrame) -> DataFrame:
@@ -59,6 +60,35 @@ def quality_rejects(scored: DataFrame, min_quality: float = DEFAULT_MIN_QUALITY)
     return scored.filter(F.col("quality_score") < F.lit(float(min_quality)))
 
 
+def rescue_reads(
+    rejected: DataFrame,
+    min_quality: float = DEFAULT_MIN_QUALITY,
+    min_length: int = 36,
+    panel: Iterable[tuple[str, str]] = DEFAULT_PANEL,
+) -> DataFrame:
+    """Cut reads that the gate drops to their longest leading part that reaches `min_quality`, and screen that.
+
+    Reads whose part is shorter than `min_length`, or whose bases and qualities differ in length,
+    are left out. The part is found in one pass over the qualities with a running sum.
+    """
+    start = F.struct(F.lit(0).cast("bigint").alias("total"), F.lit(0).alias("n"), F.lit(0).alias("kept"))
+
+    def step(so_far, quality):
+        total, n = so_far["total"] + F.ascii(quality) - 33, so_far["n"] + 1
+        return F.struct(total.alias("total"), n.alias("n"), F.when(total / n >= F.lit(float(min_quality)), n).otherwise(so_far["kept"]).alias("kept"))
+
+    kept = F.aggregate(F.split("quality_string", ""), start, step, lambda end: end["kept"])
+    equal = rejected.filter(F.length("dna_sequence") == F.length("quality_string"))
+    # Generated columns, as in score_reads, so that later filters and cuts do not repeat the pass.
+    cut = equal.select("*", F.explode(F.array(kept)).alias("kept_length")).filter(F.col("kept_length") >= max(min_length, 1))
+    for text in ("dna_sequence", "quality_string"):
+        cut = cut.withColumn(text, F.left(text, "kept_length"))
+    return (
+        cut.drop("quality_score").transform(score_reads).transform(lambda d: classify_reads(d, panel)).transform(with_processing_date)
+        .select(*MESSAGE_KEY, "read_id", "dna_sequence", "quality_string", "kept_length", "quality_score", "mutation_detected", "processing_date")
+    )
+
+
 def classify_reads(parsed: DataFrame, panel: Iterable[tuple[str, str]] = DEFAULT_PANEL) -> DataFrame:
     """Add mutation_detected: the first panel label whose motif the bases contain."""
     return parsed.withColumn("mutation_detected", fastq.classify(F.col("dna_sequence"), tuple(panel)))
@@ -128,6 +158,7 @@ __all__ = [
     "qc_transform",
     "quality_gate",
     "quality_rejects",
+    "rescue_reads",
     "score_reads",
     "scored_messages",
     "with_processing_date",

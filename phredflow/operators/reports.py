@@ -132,3 +132,35 @@ def serving_lake_reconcile(lake: DataFrame, serving: DataFrame) -> DataFrame:
     return joined.select(
         "processing_date", "lake_rows", "lake_ids", F.coalesce(F.col("served_ids"), F.lit(0)).alias("served_ids")
     )
+
+
+def cycle_quality(parsed: DataFrame) -> DataFrame:
+    """Per flowcell and position along the reads: quality, error rate and base composition.
+
+    Takes distinct parsed messages. Only reads with as many qualities as bases, plain bases and
+    printable qualities count. Each task first counts how often a flowcell has each quality at each
+    position, so what is shuffled and sorted are those counts, at most 94 for a position.
+    """
+    sound = F.col("dna_sequence").rlike(r"^[ACGTNacgtn]+\z") & F.col("quality_string").rlike(r"^[!-~]+\z")
+    reads = parsed.filter((F.length("dna_sequence") == F.length("quality_string")) & sound).select(
+        header_fields(F.col("read_id"))["flowcell"].alias("flowcell"),
+        F.split(F.upper("dna_sequence"), "").alias("bases"),
+        F.split("quality_string", "").alias("qualities"),
+    )
+    places = reads.select("flowcell", "bases", F.posexplode("qualities").alias("place", "quality"))
+    base = F.get("bases", "place")
+    counts = places.select("flowcell", (F.col("place") + 1).alias("position"), (F.ascii("quality") - 33).alias("quality"), base.alias("base")).groupBy(
+        "flowcell", "position", "quality"
+    ).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("base").isin("G", "C")).alias("gc"), F.count_if(F.col("base") == "N").alias("unknown"))
+    position = Window.partitionBy("flowcell", "position")
+    reached = counts.withColumn("up_to", F.sum("n").over(position.orderBy("quality"))).withColumn("of", F.sum("n").over(position))
+    n, quality = F.sum("n"), F.col("quality")
+    return reached.groupBy("flowcell", "position").agg(
+        n.alias("n_reads"),
+        (F.sum(quality * F.col("n")) / n).alias("mean_quality"),
+        F.min(F.when(F.col("up_to") * 4 >= F.col("of"), quality)).alias("lower_quartile"),
+        F.min(F.when(F.col("up_to") * 2 >= F.col("of"), quality)).alias("median"),
+        (F.sum(F.pow(F.lit(10.0), -quality / 10) * F.col("n")) / n).alias("error_rate"),
+        F.try_divide(F.sum("gc"), n - F.sum("unknown")).alias("gc_share"),
+        (F.sum("unknown") / n).alias("n_share"),
+    )

@@ -5,20 +5,17 @@ from pyspark.sql import functions as F
 
 from phredflow import tables
 from phredflow.functions import first_line
-from phredflow.operators import bus_order, panels, qc, reports, serving, sketches
+from phredflow.operators import bus_order, motifs, panels, qc, reports, serving, sketches
 from phredflow.schemas import LAKE_COLUMNS, MESSAGE_KEY
 from phredflow.session import run_folder
 
-ENVELOPE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
-
-
 def bus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.bus_messages(spark, tables_dir)
 
 
 def lake_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The rows the lake holds: one per passing distinct message."""
-    return qc.qc_transform(bus(spark, tables_dir)).dropDuplicates(MESSAGE_KEY).select(*LAKE_COLUMNS)
+    return qc.distinct_messages(qc.qc_transform(bus(spark, tables_dir))).select(*LAKE_COLUMNS)
 
 
 def scored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -27,11 +24,7 @@ def scored(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_payload(spark, tables_dir):
-    return (
-        qc.decode_payload(bus(spark, tables_dir))
-        .select(*MESSAGE_KEY, "timestamp", "raw_fastq")
-        .dropDuplicates(MESSAGE_KEY)
-    )
+    return qc.distinct_messages(qc.decode_payload(bus(spark, tables_dir)).select(*MESSAGE_KEY, "timestamp", "raw_fastq"))
 
 
 def parse_reads(spark, tables_dir):
@@ -147,6 +140,21 @@ def approx_quality_percentiles(spark, tables_dir):
     return sketches.approx_quality_percentiles(lake_rows(spark, tables_dir))
 
 
+def rescued_reads(spark, tables_dir, min_quality: float = 30.0, min_length: int = 36):
+    """Reads that the gate drops only for their poor tail, without it."""
+    rejected = qc.quality_rejects(qc.score_reads(qc.parse_reads(qc.decode_payload(bus(spark, tables_dir)))), min_quality)
+    return qc.distinct_messages(qc.rescue_reads(rejected, min_quality, min_length))
+
+
+def cycle_quality(spark, tables_dir):
+    return reports.cycle_quality(parse_reads(spark, tables_dir))
+
+
+def motif_enrichment(spark, tables_dir, k: int = 9):
+    # Copies of a message are copies of its read, which count once.
+    return motifs.motif_enrichment(qc.qc_transform(bus(spark, tables_dir)), k)
+
+
 # Reference SQL (DuckDB dialect) stating what the batch read queries return, over
 # the input tables registered as views under their own names. Tests compare the
 # queries with it.
@@ -356,3 +364,77 @@ MUTATION_PATTERNS_SQL = (
        count(*) / sum(count(*)) OVER (PARTITION BY processing_date) AS share
 FROM lake GROUP BY processing_date, mutation_detected"""
 )
+
+RESCUED_READS_SQL = (
+    SCORED_MESSAGES_SQL
+    + """, cut AS (
+    SELECT *, list_max(list_filter(range(1, length(quality_string) + 1), lambda n:
+               list_sum(list_transform(string_split(quality_string[:n], ''), lambda c: unicode(c) - 33)) / n >= 30)) AS kept_length
+    FROM scored WHERE quality_score < 30 AND length(dna_sequence) = length(quality_string) AND quality_string <> ''
+), parts AS (
+    SELECT topic, "partition", "offset", read_id, dna_sequence[:kept_length] AS dna_sequence,
+           quality_string[:kept_length] AS quality_string, CAST(kept_length AS INTEGER) AS kept_length, processing_date
+    FROM cut WHERE kept_length >= 36
+)
+SELECT topic, "partition", "offset", read_id, dna_sequence, quality_string, kept_length,
+       list_sum(list_transform(string_split(quality_string, ''), lambda c: unicode(c) - 33)) / kept_length AS quality_score,
+       CASE WHEN contains(dna_sequence, 'TGTCGATGG') THEN 'BRCA1_DEL_AG'
+            WHEN contains(dna_sequence, 'CCTCTAACC') THEN 'BRCA2_INS_T'
+            WHEN contains(dna_sequence, 'GTGGAGCAC') THEN 'EGFR_L858R'
+            WHEN contains(dna_sequence, 'TAGCTACAG') THEN 'BRAF_V600E'
+            WHEN contains(dna_sequence, 'GCTTTTTG') THEN 'FUSION_EML4_ALK'
+            WHEN contains(dna_sequence, 'CGGAGGAG') THEN 'FUSION_TMPRSS2_ETV1'
+            ELSE 'NONE' END AS mutation_detected,
+       processing_date
+FROM parts"""
+)
+
+CYCLE_QUALITY_SQL = (
+    HEADER_FIELDS_SQL_CTE
+    + """, sound AS (
+    SELECT flowcell, upper(dna_sequence) AS bases, quality_string FROM reported
+    WHERE length(dna_sequence) = length(quality_string)
+      AND regexp_full_match(dna_sequence, '[ACGTNacgtn]+') AND regexp_full_match(quality_string, '[!-~]+')
+), split AS (
+    SELECT flowcell, unnest(range(1, length(bases) + 1)) AS position, unnest(string_split(bases, '')) AS base,
+           unnest(string_split(quality_string, '')) AS quality
+    FROM sound
+), places AS (
+    SELECT flowcell, position, base, unicode(quality) - 33 AS quality FROM split
+)
+SELECT flowcell, CAST(position AS INTEGER) AS position, count(*) AS n_reads, avg(quality) AS mean_quality,
+       quantile_disc(quality, 0.25) AS lower_quartile, quantile_disc(quality, 0.5) AS median,
+       avg(pow(10, -quality / 10)) AS error_rate,
+       count(*) FILTER (WHERE base IN ('G', 'C')) / nullif(count(*) FILTER (WHERE base <> 'N'), 0) AS gc_share,
+       count(*) FILTER (WHERE base = 'N') / count(*) AS n_share
+FROM places GROUP BY flowcell, position"""
+)
+
+MOTIF_ENRICHMENT_SQL = (
+    SCORED_MESSAGES_SQL
+    + """, reads AS (
+    SELECT DISTINCT read_id, dna_sequence FROM lake WHERE dna_sequence IS NOT NULL
+), numbered AS (
+    SELECT row_number() OVER () AS read, dna_sequence FROM reads
+), places AS (
+    SELECT read, unnest(list_transform(range(1, length(dna_sequence) - 7), lambda i: substr(dna_sequence, i, 9))) AS motif FROM numbered
+), motifs AS (
+    SELECT motif, count(*) AS n_places, count(DISTINCT read) AS n_reads FROM places
+    WHERE regexp_full_match(motif, '[ACGT]{9}') GROUP BY motif
+), bases AS (
+    SELECT base, count(*) / sum(count(*)) OVER () AS share
+    FROM (SELECT unnest(string_split(dna_sequence, '')) AS base FROM reads) WHERE base IN ('A', 'C', 'G', 'T') GROUP BY base
+), shares AS (
+    SELECT map(list(base), list(share)) AS share FROM bases
+), chances AS (
+    SELECT motif, n_places, n_reads, sum(n_places) OVER ()
+        * list_product(list_transform(string_split(motif, ''), lambda c: share[c])) AS expected
+    FROM motifs, shares
+)
+SELECT motif, n_places, n_reads, expected, n_places / expected AS enrichment,
+       CASE motif WHEN 'TGTCGATGG' THEN 'BRCA1_DEL_AG' WHEN 'CCTCTAACC' THEN 'BRCA2_INS_T' WHEN 'GTGGAGCAC' THEN 'EGFR_L858R'
+            WHEN 'TAGCTACAG' THEN 'BRAF_V600E'
+            ELSE CASE WHEN contains(motif, 'GCTTTTTG') THEN 'FUSION_EML4_ALK' WHEN contains(motif, 'CGGAGGAG') THEN 'FUSION_TMPRSS2_ETV1'
+                      ELSE 'NONE' END END AS mutation_detected
+FROM chances"""
+)

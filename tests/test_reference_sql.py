@@ -31,6 +31,9 @@ CASES = {
     "panel_screen": (reads.panel_screen, reads.PANEL_SCREEN_SQL),
     "repeated_read_ids": (reads.repeated_read_ids, reads.REPEATED_READ_IDS_SQL),
     "mutation_patterns": (reads.mutation_patterns, reads.MUTATION_PATTERNS_SQL),
+    "rescued_reads": (reads.rescued_reads, reads.RESCUED_READS_SQL),
+    "cycle_quality": (reads.cycle_quality, reads.CYCLE_QUALITY_SQL),
+    "motif_enrichment": (reads.motif_enrichment, reads.MOTIF_ENRICHMENT_SQL),
     "serving_scan": (serving.serving_scan, serving.SERVING_SCAN_SQL),
     "total_reads": (serving.total_reads, serving.TOTAL_READS_SQL),
     "pathogenic_count": (serving.pathogenic_count, serving.PATHOGENIC_COUNT_SQL),
