@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phredflow.llm.store import settle, settle_numbered
+from phredflow.llm.store import settle
 
 #: Weights of the sources in code point order, repeating; null comes last.
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -108,13 +108,17 @@ def _draws(targets: DataFrame, blocks: int, splits: int, seed: int) -> DataFrame
     return permuted.join(numbers, same).select(permuted["source"], "block", permuted["epoch"], "shard")
 
 
+def _words() -> Column:
+    """Words of the text; null has none."""
+    return F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
+
+
 def _placed(documents: DataFrame, seed: int, drawn_by: str) -> DataFrame:
     """Each document's place in a random order of its source: ``doc_id, source, size, start``, in words.
 
     The order is summed in 4,096 slices per source first, so a large source is no single task.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
-    sized = settle(documents.select("doc_id", "source", size.alias("size"), F.xxhash64(F.lit(seed), drawn_by).alias("order")), "document-sizes")
+    sized = settle(documents.select("doc_id", "source", _words().alias("size"), F.xxhash64(F.lit(seed), drawn_by).alias("order")), "document-sizes")
     sized = sized.withColumn("slice", F.shiftrightunsigned("order", 52))
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("n"))
     slices = slices.withColumn("before", F.sum("n").over(Window.partitionBy("source").orderBy("slice")) - F.col("n"))
@@ -152,17 +156,22 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_
     return totals, mix.drop("source", "start")
 
 
-def mixed_documents(documents: DataFrame, seed: int = SEED) -> DataFrame:
-    """``documents`` as the mix takes them: each whole row as often as its words are taken.
+def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs: int = MAX_EPOCHS, blocks: int = BLOCKS, splits: int = SPLITS, seed: int = SEED) -> DataFrame:
+    """``documents`` as a mix of whole documents takes them: each row as often as its block is drawn.
 
-    A part of a document counts as the chance of one more whole copy, so sources keep their targets
-    on average and texts stay whole. Documents without words are in no mix. Rows that repeat a
-    ``doc_id``, or have none, are documents of their own. All columns stay.
+    Here a hash of id and text deals each source's documents into its blocks, so texts stay whole
+    and sources come near their targets, within about a hundredth if they have many documents.
+    The drawn blocks are one short row per source; texts are joined with those rows only and
+    stay where they are. Documents without words are in no mix, null is a source of its own, and
+    rows that repeat an id and text are taken together. All columns stay.
     """
-    # Numbers may differ between runs, so draws go by id and text instead.
-    drawn = F.xxhash64("row.doc_id", "row.text")
-    rows = settle_numbered(documents, "numbered-documents")
-    totals, _ = mix_sources(rows.select(F.col("row_id").alias("doc_id"), "row.text", "row.source", drawn.alias("drawn")), seed=seed, drawn_by="drawn")
-    taken = settle(totals.where("taken > 0").select(F.col("doc_id").alias("row_id"), (F.col("taken") / F.col("size")).alias("times")), "taken-documents")
-    copies = F.floor(F.col("times") + _uniform(seed + 1, drawn)).cast("int")
-    return rows.join(taken, "row_id").select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
+    targets = settle(source_targets(documents.select("source", _words().alias("size")), weights, max_epochs), "source-targets")
+    drawn = _draws(targets, blocks, splits, seed).groupBy("source", "block").agg(F.count("*").alias("n")).alias("d")
+    every = targets.select("source", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")).alias("e")
+    same = F.col("e.source").eqNullSafe(F.col("d.source")) & (F.col("e.block") == F.col("d.block"))
+    times = every.join(drawn, same, "left").groupBy("e.source").agg(F.array_sort(F.collect_list(F.struct("e.block", F.coalesce("n", F.lit(0)).cast("int").alias("n")))).alias("blocks"))
+    times = settle(times.select(F.col("source").alias("of"), F.col("blocks")["n"].alias("times")), "taken-blocks")
+    rows = documents.select(F.struct("*").alias("row")).where(F.col("row.text").rlike(r"[^\x20\x09-\x0D]"))
+    block = F.pmod(F.xxhash64(F.lit(seed), "row.doc_id", "row.text"), F.lit(blocks)).cast("int")
+    taken = rows.join(times, F.col("row.source").eqNullSafe(F.col("of")))
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.get("times", block)))).select("row.*")

@@ -10,11 +10,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from phredflow.llm.sampling import held_out, labelled_sample
-from phredflow.llm.store import settle
 from phredflow.llm.text import slices, words
 
 #: Labelled documents of each label that the model is fitted on and keeps as neighbours.
@@ -149,7 +150,25 @@ def held_out_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return score_quality(documents, model).select("doc_id", held_out(0, 5).alias("held_out"), "score", "predicted")
 
 
+def _scored_rows(batches: Iterable[pa.RecordBatch], model: QualityModel) -> Iterator[pa.RecordBatch]:
+    """Whole rows with the score of their text."""
+    counter = TermCounter(model.terms)
+    for batch in batches:
+        rows = batch["row"]
+        texts = pa.RecordBatch.from_arrays([pc.struct_field(rows, "text"), rows], ["text", "row"])
+        for part in slices([texts], limit=1 << 19):
+            for start in range(0, len(part), 1000):
+                some = part.slice(start, 1000)
+                yield pa.RecordBatch.from_arrays([some["row"], pa.array(model.score(counter(some["text"])), pa.float64())], ["row", "score"])
+
+
 def drop_poor_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``documents`` without those predicted to be poor; all columns stay as they are."""
-    poor = held_out_quality(documents, labels).where("predicted = 0").select("doc_id")
-    return documents.join(settle(poor, "poor-documents"), "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` without those predicted to be poor; all columns stay as they are.
+
+    Each row is judged by its own text, so rows that repeat an id, or have none, stay or go by
+    themselves. Null and empty texts get the share of label 1 among the labelled ones.
+    """
+    model = fit_quality_model(documents, labels.where(~held_out(0, 5)))
+    rows = documents.select(F.struct("*").alias("row"))
+    scored = rows.mapInArrow(partial(_scored_rows, model=model), StructType([rows.schema["row"], StructField("score", DoubleType())]))
+    return scored.where(F.col("score") >= THRESHOLD).select("row.*")

@@ -248,3 +248,32 @@ def test_empty_tables_give_no_rows(spark, empty):
         simhash.near_copies(empty), language.held_out_languages(empty), quality.held_out_quality(empty, labels), packing.pack_documents(empty),
     ]
     assert [result.count() for result in results] == [0] * len(results)
+
+
+def test_whole_documents_come_near_their_targets_and_rows_of_one_text_go_together(spark):
+    # Made-up documents: one source has most of all rows, some have no words, and one id comes twice.
+    rows = [(i, f"{prose(i, 5 + i % 40)}", ("big", "big", "big", "small", None)[i % 5]) for i in range(6000)]
+    rows += [(1, rows[1][1], "big"), (None, "no id", "big"), (6001, " \n", "big"), (6002, None, "small")]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    taken = Counter(tuple(row) for row in mixing.mixed_documents(documents).collect())
+    assert {row for row in taken} <= {row for row in rows if (row[1] or "").strip()}
+    sizes = Counter()
+    for row in rows:
+        sizes[row[2]] += len((row[1] or "").split())
+    targets = {row.source: row.target for row in mixing.mix_sources(documents)[0].select("source", "target").distinct().collect()}
+    for source, target in targets.items():
+        words = sum(n * len(row[1].split()) for row, n in taken.items() if row[2] == source)
+        assert abs(words - target) <= 0.04 * target
+    assert max(taken.values()) <= 2 * mixing.MAX_EPOCHS and taken[rows[1]] % 2 == 0
+
+
+def test_poor_documents_go_by_their_own_text(spark):
+    good, poor = ("careful prose about bridges and rivers", "click here buy now cheap")
+    texts = [f"{(good, poor)[i % 2]} {prose(i, 30) if i % 2 == 0 else 'offer win ' * 12}" for i in range(200)]
+    rows = [(i if i < 190 else (None, 5)[i % 2], text, i) for i, text in enumerate(texts)] + [(900, None, -1), (901, "", -2)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, score int")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(190)], "doc_id bigint, quality int")
+    kept = quality.drop_poor_documents(documents, labels)
+    assert kept.columns == documents.columns
+    # Rows without an id, and those that share one, stay or go by what they say.
+    assert {row.score for row in kept.collect()} == {-1, -2, *range(0, 200, 2)}
