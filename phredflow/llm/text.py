@@ -53,15 +53,20 @@ def word_bounds(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndar
     return at, np.flatnonzero(ends) + 1, np.searchsorted(at, rows)
 
 
-def words(column: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
-    """Words between white space: a code for each, the distinct words by code, and the rows' bounds among them."""
+def coded_words(column: pa.Array) -> tuple[np.ndarray, list[bytes], np.ndarray]:
+    """Words between white space: a code for each, the distinct words' UTF-8 by code, and the rows' bounds among them."""
     data, rows = utf8(column)
     starts, ends, bounds = word_bounds(data, rows)
     sizes = np.concatenate([[0], np.cumsum(ends - starts)])
     flat = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(sizes), pa.py_buffer(data[~_IS_SPACE[data]])])
     coded = flat.dictionary_encode()
-    known = [word.decode("utf-8", "replace") for word in coded.dictionary.to_pylist()]
-    return coded.indices.to_numpy(zero_copy_only=False), known, bounds
+    return coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.to_pylist(), bounds
+
+
+def words(column: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
+    """As ``coded_words``, with the distinct words as text."""
+    codes, known, bounds = coded_words(column)
+    return codes, [word.decode("utf-8", "replace") for word in known], bounds
 
 
 def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -277,3 +277,16 @@ def test_poor_documents_go_by_their_own_text(spark):
     assert kept.columns == documents.columns
     # Rows without an id, and those that share one, stay or go by what they say.
     assert {row.score for row in kept.collect()} == {-1, -2, *range(0, 200, 2)}
+
+
+def test_words_encoded_together_have_the_ids_they_have_alone():
+    import pyarrow as pa
+
+    from phredflow.llm.tokens import WordEncoder
+
+    texts = ["it's a café", "é É", "́ x", "a<|startoftext|>b it's", "x<|endoftext|>y 12345", "", "ß'll ＡＢ"]
+    plain = Tokenizer.from_str(tokenizer_json())
+    for some in (texts, texts[:3] + texts[4:]):
+        ids, bounds = WordEncoder(tokenizer_json())(pa.array(some))
+        expected = [plain.encode(text, add_special_tokens=False).ids + [1] for text in some]
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == expected
