@@ -47,23 +47,28 @@ def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def cut(text: str, gone: set[int]) -> tuple[str, list[dict[str, int]]]:
-    """``text`` without the sentences numbered in ``gone``, and their places; a line that loses all goes with its line feed."""
-    kept, spans, place, at = [], [], 0, 0
+    """``text`` without the sentences numbered in ``gone``, and the places cut out; a line that loses all goes with its line feed."""
+    spans, place, at = [], 0, 0
     for line in text.split("\n"):
         bounds = sentences(line)
-        left, first = [], len(spans)
-        for place, (start, end) in enumerate(zip(bounds, bounds[1:]), place):
-            if place not in gone:
-                left.append(line[start:end])
-            elif len(spans) > first and spans[-1]["end"] == at + start:
-                spans[-1]["end"] = at + end
+        cuts = [(at + start, at + end) for i, (start, end) in enumerate(zip(bounds, bounds[1:]), place) if i in gone]
+        if len(cuts) == len(bounds) - 1:
+            cuts = [(at, at + len(line) + 1)]
+        for start, end in cuts:
+            if spans and spans[-1][1] == start:
+                spans[-1][1] = end
             else:
-                spans.append({"start": at + start, "end": at + end})
-        if left:
-            kept.append("".join(left))
-        place += 1
+                spans.append([start, end])
+        place += len(bounds) - 1
         at += len(line) + 1
-    return "\n".join(kept), spans
+    if spans and spans[-1][1] > len(text):
+        # The last line has no line feed of its own, so the one before it goes.
+        start = max(0, spans.pop()[0] - 1)
+        if spans and spans[-1][1] == start:
+            start = spans.pop()[0]
+        spans.append([start, len(text)])
+    kept = [text[end:start] for (_, end), (start, _) in zip([(0, 0), *spans], [*spans, (len(text), 0)])]
+    return "".join(kept), [{"start": start, "end": end} for start, end in spans]
 
 
 def _without(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,10 +87,11 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
 
     Lines are cut into sentences, so a copied passage is found inside a longer line too. Sentences
     are equal if they have the same words, whatever their case and spacing. The first in order of
-    ``doc_id`` and place stays, in the same document too; ``removed`` has the others' places in the
-    original text, in code points. Lines count however short they are; only blank ones stay. Null
-    text stays null. ``doc_id`` identifies a document: rows that repeat it lose the same sentences.
-    Columns besides ``doc_id`` and ``text`` are not read.
+    ``doc_id`` and place stays, in the same document too. ``removed`` has the places of the others in
+    the original text, in code points, with the line feeds of whole lines: what lies between them
+    is ``text``. Lines count however short they are; only blank ones stay. Null text stays null.
+    ``doc_id`` identifies a document: rows that repeat it lose the same sentences. Columns besides
+    ``doc_id`` and ``text`` are not read.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     texts = documents.select("doc_id", "text")

@@ -126,7 +126,33 @@ def test_repeated_lines_keep_the_first(documents, by_id):
             seen.add(key)
             at += len(line) + 1
         assert (found[i].text or "") == "\n".join(left)
-        assert [(span.start, span.end) for span in found[i].removed] == gone
+        spans = [(span.start, span.end) for span in found[i].removed]
+        # The places cover all lines that went, and the rest of the original is the text returned.
+        assert all(any(start <= a and b <= end for start, end in spans) for a, b in gone)
+        assert "".join(by_id[i][end:start] for (_, end), (start, _) in zip([(0, 0), *spans], [*spans, (len(by_id[i]), 0)])) == (found[i].text or "")
+        assert found[i].n_removed == len(by_id[i]) - len(found[i].text or "")
+
+
+def test_cut_places_and_what_is_left():
+    long = "This sentence is long enough to stand alone. So is this one, which comes after it."
+    for text in ("a", "a\nb", "a\nb\n", "\na\n\nb", f"{long}\na", f"a\n{long}", f"{long}\n{long}"):
+        pieces = []
+        for line in text.split("\n"):
+            bounds = repeated_lines.sentences(line)
+            pieces.append([line[a:b] for a, b in zip(bounds, bounds[1:])])
+        n = sum(map(len, pieces))
+        for gone in range(1 << n):
+            chosen = {i for i in range(n) if gone >> i & 1}
+            left, number = [], 0
+            for line in pieces:
+                kept = [piece for i, piece in enumerate(line, number) if i not in chosen]
+                number += len(line)
+                if kept:
+                    left.append("".join(kept))
+            result, spans = repeated_lines.cut(text, chosen)
+            assert result == "\n".join(left)
+            assert len(result) == len(text) - sum(span["end"] - span["start"] for span in spans)
+            assert all(one["end"] < other["start"] for one, other in zip(spans, spans[1:]))
 
 
 def test_short_lines_and_lines_without_spaces_go_too(spark):
