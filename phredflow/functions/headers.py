@@ -17,7 +17,7 @@ def header_fields(read_id: Column) -> dict[str, Column]:
     colon-separated fields; run and lane are null when not plain integers.
     """
     header = F.substring_index(read_id, " ", 1)
-    fields = F.split(F.substring(header, 2, 1 << 30), ":", -1)
+    fields = F.split(F.substr(header, F.lit(2)), ":", -1)
     ok = header.startswith("@") & (F.size(fields) == 7)
     return {
         "instrument": F.when(ok, F.get(fields, 0)),
@@ -30,5 +30,5 @@ def header_fields(read_id: Column) -> dict[str, Column]:
 def barcode(read_id: Column) -> Column:
     """Text after the last ':' of the part after the first space; null if absent."""
     space = F.instr(read_id, " ")
-    rest = F.substring(read_id, space + 1, 1 << 30)
+    rest = F.substr(read_id, space + 1)
     return F.when((space > 0) & (F.instr(rest, ":") > 0), F.substring_index(rest, ":", -1))

@@ -215,7 +215,8 @@ class BatchLog(StreamingQueryListener):
         write took, and rows dropped as later than the watermark.
         """
         for query in named_queries.values():
-            self._ended.setdefault(str(query.runId), threading.Event()).wait(60)
+            if not self._ended.setdefault(str(query.runId), threading.Event()).wait(60):
+                raise TimeoutError(f"query {query.runId} has not reported its end, so its last batches may be missing")
         self._spark.streams.removeListener(self)
         # A batch that reports again while it waits for input counts with its first report.
         rows = {(sink, row[0]): (sink, *row) for sink, query in named_queries.items() for row in reversed(self._rows.get(str(query.runId), []))}
