@@ -27,9 +27,9 @@ REROLE_COST, DELETE_COST, INSERT_COST, TRUNCATED_COST = 2, 3, 2, 1
 #: Costs too high to ever be chosen.
 NEVER = 1 << 40
 
-# What matters of a turn is one symbol: whether it must go, or else its role and whether it is cut off.
+# What matters of a turn is one symbol: s, u, a or o for system, user, assistant or another role, in
+# upper case if the turn is cut off; or that it must go.
 MUST_GO = "d"
-SYMBOLS = "suaoSUAOd"  # system, user, assistant, other; upper case: cut off
 
 
 def _options(symbol: str, state: int) -> list[tuple[str, int, int]]:

@@ -1,7 +1,6 @@
 """Conversation repair against a plain search over all edits, on made-up turns."""
 
 import random
-import re
 
 import pytest
 
