@@ -26,10 +26,3 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def bus_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schemas.ENVELOPE).parquet(table_path(tables_dir, READ_MESSAGES))
-
-
-def bus_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.ENVELOPE)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_glob(tables_dir, READ_MESSAGES))
