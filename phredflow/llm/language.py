@@ -9,18 +9,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phredflow.llm.sampling import held_out, labelled_sample
-from phredflow.llm.text import slices, words
+from phredflow.llm.store import settle
+from phredflow.llm.text import gather, slices, words
 
 #: Documents per language that the model is fitted on.
-SAMPLE_DOCUMENTS = 1000
+SAMPLE_DOCUMENTS = 2000
 
-#: Known words, the most frequent ones, and known n-grams of each length.
-MOST_WORDS = 50_000
-MOST_GRAMS = 50_000
+#: Words that the model knows, and n-grams of each length: the most frequent ones of the sample.
+MOST_TERMS = 50_000
 
 LONGEST_GRAM = 3
 UNKNOWN = "und"
@@ -72,44 +72,59 @@ def _letters(column: pa.Array) -> pa.Array:
     return pc.utf8_lower(pc.replace_substring_regex(pc.fill_null(column, ""), r"[^\pL\pM\s]+", " "))
 
 
+_TERM = "lang string, size int, word string, gram bigint, n bigint"
+
+
 def _count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each language has each word (``size`` 0) and each n-gram of ``size`` characters."""
     for batch in slices(batches):
         languages = batch["lang"].dictionary_encode()
         codes, known, bounds = words(_letters(batch["text"]))
-        lang = np.repeat(languages.indices.to_numpy(), np.diff(bounds)).astype(np.int64)
-        pairs, counts = np.unique(lang * max(1, len(known)) + codes, return_counts=True)
-        names = languages.dictionary.take(pa.array(pairs // max(1, len(known))))
-        yield pa.RecordBatch.from_arrays([names.cast(pa.string()), pa.array([known[i] for i in pairs % max(1, len(known))], pa.string()), pa.array(counts, pa.int64())], ["lang", "word", "n"])
-
-
-def _frequencies(keys: np.ndarray, languages: np.ndarray, counts: np.ndarray, n_languages: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``most`` frequent keys in sorted order, and their log frequency by language."""
-    distinct, place = np.unique(keys, return_inverse=True)
-    table = np.zeros((len(distinct), n_languages))
-    np.add.at(table, (place, languages), counts)
-    kept = np.sort(np.argsort(-table.sum(1), kind="stable")[:most])
-    return distinct[kept], np.log((table[kept] + 0.1) / (table.sum(0) + 0.1 * len(distinct)))
-
-
-def fit_language_model(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
+        grams = [(size, *_grams(known, size)) for size in range(1, LONGEST_GRAM + 1)]
+        of_word = np.repeat(languages.indices.to_numpy(), np.diff(bounds))
+        for i, language in enumerate(languages.dictionary.to_pylist()):
+            present, counts = np.unique(codes[of_word == i], return_counts=True)
+            parts = [(0, pa.array([known[code] for code in present], pa.string()), np.zeros(len(present), np.int64), counts)]
+            for size, flat, ends in grams:
+                sizes = np.diff(ends)[present]
+                keys, place = np.unique(gather(flat, ends[present], sizes), return_inverse=True)
+                parts.append((size, pa.nulls(len(keys), pa.string()), keys, np.bincount(place, np.repeat(counts, sizes), len(keys)).astype(np.int64)))
+            for size, spelled, keys, n in parts:
+                yield pa.RecordBatch.from_arrays([pa.array([language] * len(n), pa.string()), pa.array(np.full(len(n), size, np.int32)), spelled, pa.array(keys), pa.array(n, pa.int64())], ["lang", "size", "word", "gram", "n"])
+
+
+def fit_language_model(documents: DataFrame, sample: int = SAMPLE_DOCUMENTS, most: int = MOST_TERMS) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of at most ``sample`` documents of each language.
 
-    The words of the sample are counted by Spark; those that occur once are left to the n-grams.
+    Spark counts words and n-grams, and picks the ``most`` frequent words and n-grams of each length;
+    only those reach the driver. Words that occur once in a language are left to the n-grams.
     """
-    chosen = labelled_sample(documents, "lang", sample)
-    counts = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "lang").mapInArrow(_count, "lang string, word string, n bigint")
-    table = counts.groupBy("lang", "word").agg(F.sum("n").alias("n")).orderBy("lang", "word").toPandas()
-    languages = sorted(table["lang"].unique())
-    lang = np.searchsorted(np.array(languages, object), table["lang"].to_numpy()) if languages else np.zeros(0, np.int64)
-    spelled, n = table["word"].to_numpy(object), table["n"].to_numpy(np.int64)
-    often = n > 1
-    known, scores = _frequencies(spelled[often].astype(str), lang[often], n[often], len(languages), MOST_WORDS)
-    grams = []
-    for size in range(LONGEST_GRAM, 0, -1):
-        keys, bounds = _grams(spelled.tolist(), size)
-        lengths = np.diff(bounds)
-        grams.append((size, *_frequencies(keys, np.repeat(lang, lengths), np.repeat(n, lengths), len(languages), MOST_GRAMS)))
-    return LanguageModel(languages, {str(word): i for i, word in enumerate(known)}, scores, grams)
+    chosen = F.broadcast(labelled_sample(documents, "lang", sample))
+    counts = documents.select("doc_id", "text").join(chosen, "doc_id").select("text", "lang").mapInArrow(_count, _TERM)
+    counts = counts.groupBy("size", "word", "gram", "lang").agg(F.sum("n").alias("n")).where("size > 0 or n > 1")
+    terms = settle(counts.groupBy("size", "word", "gram").agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by_lang")), "language-terms")
+    sums = terms.select("size", F.inline("by_lang")).groupBy("size", "lang").agg(F.sum("n").alias("n")).collect()
+    distinct = {row["size"]: row["n"] for row in terms.groupBy("size").agg(F.count("*").alias("n")).collect()}
+    languages = sorted({row["lang"] for row in sums})
+    totals = np.zeros((LONGEST_GRAM + 1, len(languages)))
+    for row in sums:
+        totals[row["size"], languages.index(row["lang"])] = row["n"]
+
+    order = Window.partitionBy("size").orderBy(F.desc("total"), "word", "gram")
+    by_lang = F.transform(F.array(*map(F.lit, languages)), lambda name: F.coalesce(F.get(F.filter("by_lang", lambda at: at["lang"] == name), 0)["n"], F.lit(0)))
+    frequent = terms.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= most)
+    table = frequent.select("size", "word", "gram", by_lang.alias("counts")).toArrow() if languages else None
+
+    def scored(size: int) -> tuple[pa.Table, np.ndarray]:
+        rows = table.filter(pc.equal(table["size"], size)).sort_by([("gram", "ascending"), ("word", "ascending")]).combine_chunks()
+        counts = rows["counts"].combine_chunks().flatten().to_numpy().reshape(len(rows), len(languages))
+        return rows, np.log((counts + 0.1) / (totals[size] + 0.1 * distinct.get(size, 0)))
+
+    if not languages:
+        return LanguageModel([], {}, np.zeros((0, 0)), [])
+    known, scores = scored(0)
+    grams = [(size, rows["gram"].to_numpy(), values) for size in range(LONGEST_GRAM, 0, -1) for rows, values in [scored(size)]]
+    return LanguageModel(languages, {word: i for i, word in enumerate(known["word"].to_pylist())}, scores, grams)
 
 
 def _predict(batches: Iterable[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
@@ -132,7 +147,8 @@ def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A word the model knows counts with its frequency in each language. An unknown word counts with
     the mean of its longest known n-grams. ``score`` is the share of the likeliest language. Text
-    that is null or has no letter gives ``und`` and 0, as does a model without languages.
+    that is null or has no letter gives ``und`` and 0, as does a model without languages. Rows that
+    repeat an id or a text are rows of their own; columns besides ``doc_id`` and ``text`` are not read.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(partial(_predict, model=model), f"doc_id {kind}, lang_pred string, score double")

@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,30 +17,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from phredflow.llm.sampling import held_out, labelled_sample
-from phredflow.llm.text import slices, words
+from phredflow.llm.store import settle
+from phredflow.llm.text import gather, slices, words
 
 #: Labelled documents of each label that the model is fitted on and keeps as neighbours.
 SAMPLE_DOCUMENTS = 2000
 
-TERMS = 2000
+#: Tasks that read the labelled sample.
+SAMPLE_TASKS = 8
+
+TERMS = 4000
 DIMENSIONS = 48
 NEIGHBOURS = 25
 
 #: A document is good if its score reaches this.
 THRESHOLD = 0.3
 
+#: Characters of the longest word that is a term of its own, and of a piece of a word's form.
+LONGEST_WORD = 40
+FORM_PIECE = 12
+
+#: Steps and spare axes of the search for the latent space's axes.
+STEPS = 30
+SPARE_AXES = 16
+
 #: Terms of words that a task remembers at a time.
 REMEMBERED_WORDS = 1 << 17
 
 _RUNS = [(re.compile(pattern), mark) for pattern, mark in ((r"[^\W\d_a-zß-öø-ÿ]{2,}", "AA"), (r"[^\W\d_A-ZÀ-ÖØ-Þ]+", "a"), (r"\d+", "0"))]
 
 
-def word_terms(word: str) -> tuple[str, str]:
-    """A word's form, with runs of letters and digits cut short, and the word in lower case."""
+def word_terms(word: str) -> list[str]:
+    """A word's form, with runs of letters and digits cut short, and the word in lower case.
+
+    Long forms count in pieces. Long words, such as sentences of a script without spaces, count as
+    their pairs of characters.
+    """
     form = word
     for pattern, mark in _RUNS:
         form = pattern.sub(mark, form)
-    return f"form {form[:12]}", word[:40].lower()
+    forms = [f"form {form[i : i + FORM_PIECE]}" for i in range(0, len(form), FORM_PIECE)]
+    word = word.lower()
+    return forms + ([word] if len(word) <= LONGEST_WORD else [word[i : i + 2] for i in range(len(word) - 1)])
 
 
 @dataclass
@@ -47,23 +66,30 @@ class TermCounter:
     """Counts of known terms per text: words and their forms, or one term for a word that repeats the one before."""
 
     terms: dict[str, int]
-    _places: dict[str, tuple[int, int]] = field(default_factory=dict)
+    _places: dict[str, tuple[int, ...]] = field(default_factory=dict)
+
+    def _known(self, word: str) -> tuple[int, ...]:
+        places = self._places.get(word)
+        if places is None:
+            places = tuple(self.terms[term] for term in word_terms(word) if term in self.terms)
+            if len(word) <= LONGEST_WORD:
+                self._places[word] = places
+        return places
 
     def __call__(self, column: pa.Array) -> np.ndarray:
         codes, known, bounds = words(column)
         if len(self._places) > REMEMBERED_WORDS:
             self._places.clear()
-        for word in known:
-            if word not in self._places:
-                self._places[word] = tuple(self.terms.get(term, -1) for term in word_terms(word))
-        places = np.array([self._places[word] for word in known] or [(-1, -1)])
+        places = [self._known(word) for word in known]
+        sizes = np.fromiter(map(len, places), np.int64, len(places))
+        flat = np.fromiter(chain.from_iterable(places), np.int64, sizes.sum())
         row = np.repeat(np.arange(len(column)), np.diff(bounds))
         again = np.append(False, (codes[1:] == codes[:-1]) & (row[1:] == row[:-1]))[: len(codes)]
-        rows = np.concatenate([row, row[~again]])
-        columns = np.concatenate([np.where(again, self.terms.get("again", -1), places[codes, 0]), places[codes[~again], 1]])
-        hit = columns >= 0
-        flat = np.bincount(rows[hit] * len(self.terms) + columns[hit], minlength=len(column) * len(self.terms))
-        return flat.reshape(len(column), len(self.terms)).astype(np.float32)
+        new, repeats = codes[~again], row[again] if "again" in self.terms else row[:0]
+        rows = np.concatenate([np.repeat(row[~again], sizes[new]), repeats])
+        columns = np.concatenate([gather(flat, (np.cumsum(sizes) - sizes)[new], sizes[new]), np.full(len(repeats), self.terms.get("again", 0))])
+        counts = np.bincount(rows * len(self.terms) + columns, minlength=len(column) * len(self.terms))
+        return counts.reshape(len(column), len(self.terms)).astype(np.float32)
 
 
 @dataclass
@@ -98,29 +124,55 @@ def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-9)
 
 
+def _texts_with_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each term occurs."""
+    for batch in slices(batches):
+        seen: Counter[str] = Counter()
+        codes, known, bounds = words(batch["text"])
+        for a, b in zip(bounds, bounds[1:]):
+            seen.update({term for code in np.unique(codes[a:b]) for term in word_terms(known[code])})
+        yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["term", "n"])
+
+
+def _term_counts(batches: Iterable[pa.RecordBatch], terms: dict[str, int]) -> Iterator[pa.RecordBatch]:
+    counter = TermCounter(terms)
+    for batch in slices(batches):
+        for start in range(0, len(batch), 1000):
+            part = batch.slice(start, 1000)
+            counts = counter(part["text"])
+            bounds = pa.array(np.arange(len(part) + 1, dtype=np.int32) * len(terms))
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["quality"], pa.ListArray.from_arrays(bounds, pa.array(counts.ravel()))], ["doc_id", "quality", "counts"])
+
+
+def _leading_axes(rows: np.ndarray, n: int) -> np.ndarray:
+    """The ``n`` leading right singular vectors of ``rows``, by repeated multiplication."""
+    axes = np.random.default_rng(0).normal(size=(rows.shape[1], min(n + SPARE_AXES, rows.shape[1]))).astype(np.float32)
+    for _ in range(STEPS):
+        axes, _ = np.linalg.qr(rows.T @ (rows @ axes))
+    _, _, turn = np.linalg.svd(rows @ axes, full_matrices=False)
+    return axes @ turn.T[:, :n]
+
+
 def fit_quality_model(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> QualityModel:
     """Learn from at most ``sample`` documents of each value of ``labels.quality``.
 
-    The driver holds this bounded sample: it picks the terms that most of its texts have, and the
-    latent space is spanned by the leading singular vectors of their weighted counts.
+    Spark picks the terms that most of these texts have and counts them in each. The driver gets
+    the counts, a row of fixed width for each text, whose leading singular vectors span the latent space.
     """
-    chosen = labelled_sample(labels.where("quality in (0, 1)"), "quality", sample)
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "quality").toArrow().sort_by("doc_id")
-    seen: Counter[str] = Counter()
-    texts = [batch["text"] for batch in slices(rows.combine_chunks().to_batches(), limit=1 << 20)]
-    for column in texts:
-        _, known, bounds = coded = words(column)
-        terms = [word_terms(word) for word in known]
-        for a, b in zip(bounds, bounds[1:]):
-            seen.update({term for code in np.unique(coded[0][a:b]) for term in terms[code]})
-    picked = sorted(seen, key=lambda term: (-seen[term], term))[: TERMS - 1] + ["again"]
-    counter = TermCounter({term: i for i, term in enumerate(picked)})
-    counts = np.concatenate([counter(column) for column in texts] or [np.zeros((0, len(picked)), np.float32)])
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 0.1
-    weighted = _weighted(counts, weights)
-    values, axes = np.linalg.eigh(weighted.T @ weighted)
+    chosen = F.broadcast(labelled_sample(labels.where("quality in (0, 1)"), "quality", sample))
+    texts = documents.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", F.col("quality").cast("int").alias("quality"))
+    texts = settle(texts.repartition(SAMPLE_TASKS, F.xxhash64("doc_id")), "labelled-texts")
+    seen = texts.select("text").mapInArrow(_texts_with_terms, "term string, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
+    picked = [row.term for row in seen.orderBy(F.desc("n"), "term").limit(TERMS - 1).collect()] + ["again"]
+    terms = {term: i for i, term in enumerate(picked)}
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    rows = texts.mapInArrow(partial(_term_counts, terms=terms), f"doc_id {kind}, quality int, counts array<float>").toArrow().sort_by("doc_id")
     quality = rows["quality"].to_numpy().astype(np.float64)
-    model = QualityModel(counter.terms, weights, axes[:, np.argsort(-values)[:DIMENSIONS]].astype(np.float32), np.zeros((0, DIMENSIONS)), quality, float(quality.mean()) if len(quality) else 0.5)
+    if not len(quality):
+        return QualityModel(terms, np.ones(len(terms)), np.zeros((len(terms), 0), np.float32), np.zeros((0, 0)), quality, 0.5)
+    counts = rows["counts"].combine_chunks().flatten().to_numpy().reshape(len(rows), len(terms))
+    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 0.1
+    model = QualityModel(terms, weights, _leading_axes(_weighted(counts, weights), DIMENSIONS), np.zeros((0, DIMENSIONS)), quality, float(quality.mean()))
     model.vectors = model.project(counts)
     return model
 
@@ -137,7 +189,8 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """Quality of every whole text: ``doc_id, score, predicted``.
 
     A text without known terms, null and empty ones among them, gets the share of label 1 in the
-    sample. ``predicted`` is 1 from a score of 0.3 on.
+    sample. ``predicted`` is 1 from a score of 0.3 on. Rows that repeat an id or a text are rows of
+    their own; columns besides ``doc_id`` and ``text`` are not read.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
     scores = documents.select("doc_id", "text").mapInArrow(partial(_score, model=model), f"doc_id {kind}, score double")

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from phredflow.llm import exact_copies, language, mixing, neighbours, packing, quality, repeated_bytes, repeated_lines, simhash, suffixes, token_files
+from phredflow.llm import exact_copies, language, mixing, neighbours, packing, quality, repeated_bytes, repeated_lines, sampling, simhash, suffixes, token_files
 from phredflow.llm.tokens import tokenizer_json
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, name string, start int, size int, print int"
@@ -265,6 +265,25 @@ def test_quality_of_held_out_texts(spark):
     assert len(got) == 152 and 0 <= got[501].score <= 1
 
 
+def test_all_of_a_long_word_counts():
+    import pyarrow as pa
+
+    # Made-up sentences without spaces, the same for their first 40 characters.
+    start = "今天我们一起去图书馆看书然后回家吃饭" * 3
+    texts = [start + "天气很好", start + "价格便宜"]
+    terms = {term: i for i, term in enumerate(sorted({term for text in texts for term in quality.word_terms(text)}))}
+    one, other = quality.TermCounter(terms)(pa.array(texts))
+    assert one[terms["天气"]] == other[terms["便宜"]] == 1 and other[terms["天气"]] == one[terms["便宜"]] == 0
+
+
+def test_the_sample_of_a_label_holds_its_lowest_hashes(spark):
+    rows = spark.range(30000).selectExpr("id AS doc_id", "CASE WHEN id % 100 = 0 THEN 'few' WHEN id % 7 > 0 THEN 'many' END AS label")
+    found = sampling.labelled_sample(rows, "label", 500).collect()
+    hashed = rows.where("label IS NOT NULL").selectExpr("xxhash64(doc_id) AS h", "doc_id", "label").collect()
+    for label in ("few", "many"):
+        assert {row.doc_id for row in found if row.label == label} == {row.doc_id for row in sorted(row for row in hashed if row.label == label)[:500]}
+
+
 def test_empty_tables_give_no_rows(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
