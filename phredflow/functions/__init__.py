@@ -9,7 +9,7 @@ from phredflow.functions.fastq import (
     phred_mean,
     utc_date,
 )
-from phredflow.functions.headers import barcode, header_fields
+from phredflow.functions.headers import barcode, header_fields, sample_fields
 from phredflow.functions.text import double_text, fixed_decimals, is_finding
 
 __all__ = [
@@ -24,5 +24,6 @@ __all__ = [
     "line_at",
     "payload_lines",
     "phred_mean",
+    "sample_fields",
     "utc_date",
 ]

@@ -27,6 +27,17 @@ def header_fields(read_id: Column) -> dict[str, Column]:
     }
 
 
+def sample_fields(read_id: Column) -> dict[str, Column]:
+    """flowcell and barcode, which name a read's sample; both null unless the header has both.
+
+    White space around the header and a missing '@' do not matter.
+    """
+    header = F.regexp_replace(F.btrim(read_id, F.lit(" \t\r")), "^@", "")
+    flowcell, code = header_fields(F.concat(F.lit("@"), header))["flowcell"], barcode(header)
+    known = flowcell.isNotNull() & code.isNotNull()
+    return {"flowcell": F.when(known, flowcell), "barcode": F.when(known, code)}
+
+
 def barcode(read_id: Column) -> Column:
     """Text after the last ':' of the part after the first space; null if absent."""
     space = F.instr(read_id, " ")

@@ -8,7 +8,7 @@ share of reads is combined in every task before the shuffle.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phredflow.functions import is_finding
+from phredflow.functions import is_finding, sample_fields
 from phredflow.panel import DEFAULT_PANEL, panel_labels
 
 
@@ -44,6 +44,32 @@ def unmatched_served_reads(serving: DataFrame, manifest: DataFrame) -> DataFrame
     return serving.join(patient_manifest(manifest), "read_id", "left_anti")
 
 
+def manifest_proposals(reads: DataFrame, manifest: DataFrame) -> DataFrame:
+    """A patient for each read id that the manifest lacks: the one most reads of its sample belong to.
+
+    Gives (read_id, flowcell, barcode, patient_id, support, share): how many of the sample's listed
+    reads name that patient, and their share. There is no proposal where patients tie, or
+    where no read of the sample is listed. Votes are counted per sample and patient before the join.
+    """
+    owners = patient_manifest(manifest)
+    sample = [column.alias(name) for name, column in sample_fields(F.col("read_id")).items()]
+    listed = owners.select("read_id", "patient_id", *sample).where("flowcell IS NOT NULL")
+    votes = listed.groupBy("flowcell", "barcode", "patient_id").agg(F.count("*").alias("n"))
+    winners = votes.groupBy("flowcell", "barcode").agg(
+        F.max("n").alias("support"),
+        F.max(F.struct("n", "patient_id"))["patient_id"].alias("last"),
+        F.min(F.struct(-F.col("n"), "patient_id"))["patient_id"].alias("first"),
+    )
+    # A read that names two patients is one read of its sample.
+    sizes = listed.select("flowcell", "barcode", "read_id").distinct().groupBy("flowcell", "barcode").agg(F.count("*").alias("n_listed"))
+    missing = reads.select("read_id").distinct().join(owners, "read_id", "left_anti").select("read_id", *sample)
+    found = missing.join(winners.join(sizes, ["flowcell", "barcode"]), ["flowcell", "barcode"], "left")
+    return found.select(
+        "read_id", "flowcell", "barcode", F.when(F.col("first") == F.col("last"), F.col("first")).alias("patient_id"),
+        F.coalesce("support", F.lit(0)).cast("bigint").alias("support"), (F.col("support") / F.col("n_listed")).alias("share"),
+    )
+
+
 def patient_priority_alerts(matched: DataFrame, k: int = 3) -> DataFrame:
     """Each patient's k most recent findings (date text descending, ties by read_id).
 

@@ -89,6 +89,47 @@ def rescue_reads(
     )
 
 
+def find_records(decoded: DataFrame) -> DataFrame:
+    """Add records: the sound FASTQ records anywhere in raw_fastq, as read_id, dna_sequence and quality_string.
+
+    White space around lines is ignored. The search runs from the top and goes on below each record
+    found, so records never share a line. A missing '@' is put before the read id.
+    """
+    lines = F.transform(fastq.payload_lines(F.col("raw_fastq")), lambda line: F.btrim(line, F.lit(" \t\r")))
+    at = lambda i, n: F.get("_lines", i + n)
+    sound = lambda i: (
+        (at(i, 0) != "") & at(i, 1).rlike(r"^[ACGTNacgtn]+\z") & at(i, 2).startswith("+")
+        & (F.length(at(i, 1)) == F.length(at(i, 3))) & at(i, 3).rlike(r"^[!-~]+\z")
+    )
+    start = F.struct(F.lit(0).alias("free"), F.array().cast("array<int>").alias("found"))
+    step = lambda so_far, i: F.when((i >= so_far["free"]) & sound(i), F.struct((i + 4).alias("free"), F.concat(so_far["found"], F.array(i)).alias("found"))).otherwise(so_far)
+    places = F.when(F.size("_lines") >= 4, F.sequence(F.lit(0), F.size("_lines") - 4)).otherwise(F.array().cast("array<int>"))
+    record = lambda i: F.struct(
+        F.concat(F.when(at(i, 0).startswith("@"), "").otherwise("@"), at(i, 0)).alias("read_id"), at(i, 1).alias("dna_sequence"), at(i, 3).alias("quality_string")
+    )
+    # A generated column, as in score_reads, so that lines are split once.
+    split = decoded.select("*", F.explode(F.array(lines)).alias("_lines"))
+    return split.withColumn("records", F.transform(F.aggregate(places, start, step, lambda end: end["found"]), record)).drop("_lines")
+
+
+def repair_reads(
+    recorded: DataFrame, min_quality: float = DEFAULT_MIN_QUALITY, panel: Iterable[tuple[str, str]] = DEFAULT_PANEL
+) -> DataFrame:
+    """Passing records that the read transform misses or stores otherwise, from messages with `records`.
+
+    A record that is just what the transform makes of its message is left out.
+    """
+    fields = ["read_id", "dna_sequence", "quality_string"]
+    plain = parse_reads(recorded).withColumn("_plain", F.struct(*fields)).drop(*fields)
+    each = plain.select(*MESSAGE_KEY, "timestamp", "_plain", F.posexplode("records").alias("_nth", "_record"))
+    other = each.where(~F.col("_record").eqNullSafe(F.col("_plain"))).select(*MESSAGE_KEY, "timestamp", (F.col("_nth") + 1).alias("record_no"), "_record.*")
+    passed = quality_gate(score_reads(other), min_quality)
+    return (
+        passed.transform(lambda d: classify_reads(d, panel)).transform(with_processing_date)
+        .select(*MESSAGE_KEY, "record_no", *fields, "quality_score", "mutation_detected", "processing_date")
+    )
+
+
 def classify_reads(parsed: DataFrame, panel: Iterable[tuple[str, str]] = DEFAULT_PANEL) -> DataFrame:
     """Add mutation_detected: the first panel label whose motif the bases contain."""
     return parsed.withColumn("mutation_detected", fastq.classify(F.col("dna_sequence"), tuple(panel)))
@@ -150,6 +191,7 @@ __all__ = [
     "MESSAGE_KEY",
     "classify_reads",
     "decode_payload",
+    "find_records",
     "distinct_messages",
     "is_labelled",
     "mutation_only_feed",
@@ -158,6 +200,7 @@ __all__ = [
     "qc_transform",
     "quality_gate",
     "quality_rejects",
+    "repair_reads",
     "rescue_reads",
     "score_reads",
     "scored_messages",

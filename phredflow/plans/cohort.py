@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phredflow import tables
 from phredflow.operators import cohort
+from phredflow.operators.qc import qc_transform
+from phredflow.plans.reads import SCORED_MESSAGES_SQL, bus, lake_rows
 from phredflow.plans.serving import SERVING_SCAN_SQL_CTE, scan
+from phredflow.session import run_folder
+from phredflow.sources import release
 
 
 def manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,6 +43,21 @@ def cohort_prevalence(spark, tables_dir):
     return cohort.cohort_prevalence(matched(spark, tables_dir))
 
 
+def manifest_proposals(spark, tables_dir):
+    """The likely patient of each passing read that the manifest lacks."""
+    return cohort.manifest_proposals(qc_transform(bus(spark, tables_dir)), manifest(spark, tables_dir))
+
+
+def research_release(spark, tables_dir, secret: str | None = None, path: str | None = None):
+    """The lake's reads per patient without identities, written as a table at `path` and read from there.
+
+    Without a secret the release gets one of its own, so it cannot be linked to any other.
+    """
+    path = path or f"{run_folder(spark, 'research_release')}/reads"
+    release.write_release(lake_rows(spark, tables_dir), manifest(spark, tables_dir), path, secret)
+    return spark.read.parquet(path)
+
+
 # Reference SQL (DuckDB dialect) stating what the patient queries return, over the
 # input tables registered as views under their own names. Tests compare the
 # queries with it.
@@ -61,6 +80,38 @@ MATCHED_READS_SQL_CTE = (
 """
 )
 
+MANIFEST_PROPOSALS_SQL = (
+    SCORED_MESSAGES_SQL
+    + """, ids AS (
+    SELECT DISTINCT read_id, NULL AS patient_id FROM lake
+    WHERE read_id NOT IN (SELECT read_id FROM read_manifest WHERE patient_id IS NOT NULL)
+    UNION ALL SELECT DISTINCT read_id, patient_id FROM read_manifest WHERE patient_id IS NOT NULL
+), headers AS (
+    SELECT *, regexp_replace(trim(read_id, ' ' || chr(9) || chr(13)), '^@', '') AS header FROM ids
+), parts AS (
+    SELECT *, string_split(split_part(header, ' ', 1), ':') AS fields, header[strpos(header, ' ') + 1:] AS rest,
+           len(fields) = 7 AND strpos(header, ' ') > 0 AND contains(rest, ':') AS known
+    FROM headers
+), samples AS (
+    SELECT read_id, patient_id, CASE WHEN known THEN fields[3] END AS flowcell,
+           CASE WHEN known THEN string_split(rest, ':')[-1] END AS barcode
+    FROM parts
+), votes AS (
+    SELECT flowcell, barcode, patient_id, count(*) AS n FROM samples
+    WHERE patient_id IS NOT NULL AND flowcell IS NOT NULL GROUP BY flowcell, barcode, patient_id
+), best AS (
+    SELECT flowcell, barcode, any_value(n) AS support, CASE WHEN count(*) = 1 THEN any_value(patient_id) END AS patient_id
+    FROM (SELECT * FROM votes QUALIFY rank() OVER (PARTITION BY flowcell, barcode ORDER BY n DESC) = 1)
+    GROUP BY flowcell, barcode
+), sizes AS (
+    SELECT flowcell, barcode, count(DISTINCT read_id) AS n FROM samples WHERE patient_id IS NOT NULL GROUP BY flowcell, barcode
+)
+SELECT s.read_id, s.flowcell, s.barcode, b.patient_id, coalesce(b.support, 0) AS support, b.support / z.n AS share
+FROM samples s LEFT JOIN best b ON b.flowcell = s.flowcell AND b.barcode = s.barcode
+LEFT JOIN sizes z ON z.flowcell = s.flowcell AND z.barcode = s.barcode
+WHERE s.patient_id IS NULL"""
+)
+
 PATIENT_PROFILE_SQL = MATCHED_READS_SQL_CTE + "SELECT * FROM profile"
 
 PATIENT_LABEL_COUNTS_SQL = (

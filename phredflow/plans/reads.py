@@ -146,6 +146,16 @@ def rescued_reads(spark, tables_dir, min_quality: float = 30.0, min_length: int
     return qc.distinct_messages(qc.rescue_reads(rejected, min_quality, min_length))
 
 
+def repaired_reads(spark, tables_dir, min_quality: float = 30.0):
+    """Passing reads that off-format payloads hide; messages without any record go to a quarantine table."""
+    recorded = qc.find_records(qc.decode_payload(bus(spark, tables_dir)))
+    folder = run_folder(spark, "repaired_reads")
+    empty = recorded.where(F.coalesce(F.size("records"), F.lit(0)) <= 0).select(*MESSAGE_KEY, "timestamp", "raw_fastq")
+    empty.dropDuplicates(MESSAGE_KEY).write.parquet(f"{folder}/quarantine")
+    # Few reads need repair, so exported copies are removed from those only.
+    return qc.repair_reads(recorded, min_quality).dropDuplicates([*MESSAGE_KEY, "record_no"])
+
+
 def cycle_quality(spark, tables_dir):
     return reports.cycle_quality(parse_reads(spark, tables_dir))
 

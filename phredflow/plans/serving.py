@@ -79,6 +79,11 @@ def retracted_findings(spark, tables_dir):
     return serving_cells.retracted_findings(tables.read(spark, tables_dir, tables.SERVING_CELLS))
 
 
+def serving_history(spark, tables_dir):
+    """What was shown of each read, and from when until when."""
+    return serving_cells.serving_history(tables.read(spark, tables_dir, tables.SERVING_CELLS))
+
+
 def read_lookup(spark, tables_dir):
     ids = tables.read(spark, tables_dir, tables.READ_MANIFEST).select("read_id")
     return serving.read_lookup(scan(spark, tables_dir), ids)
@@ -204,6 +209,32 @@ FROM cur c JOIN older o ON c.row_key = o.row_key
 WHERE c.label = 'NONE'
 """
 
+SERVING_HISTORY_SQL = f"""
+WITH versions AS (
+    SELECT row_key, version,
+           max(value) FILTER (WHERE family = 'cf1' AND qualifier = 'mutation') AS m,
+           max(value) FILTER (WHERE family = 'cf1' AND qualifier = 'quality') AS q,
+           max(value) FILTER (WHERE family = 'cf1' AND qualifier = 'date') AS d
+    FROM serving_cells GROUP BY row_key, version
+), known AS (
+    SELECT row_key, version, last_value(m IGNORE NULLS) OVER so_far AS m,
+           last_value(q IGNORE NULLS) OVER so_far AS q, last_value(d IGNORE NULLS) OVER so_far AS d
+    FROM versions
+    WINDOW so_far AS (PARTITION BY row_key ORDER BY version ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+), states AS (
+    SELECT row_key, version, coalesce({utf8_text_sql("m")}, 'Unknown') AS mutation,
+           coalesce(CAST(trim({utf8_text_sql("q")}) AS DOUBLE), 0.0) AS quality, coalesce({utf8_text_sql("d")}, '') AS date
+    FROM known
+), changes AS (
+    SELECT * FROM states
+    WINDOW in_order AS (PARTITION BY row_key ORDER BY version)
+    QUALIFY row_number() OVER in_order = 1 OR (mutation, quality, date) IS DISTINCT FROM
+        (lag(mutation) OVER in_order, lag(quality) OVER in_order, lag(date) OVER in_order)
+)
+SELECT {utf8_text_sql("row_key")} AS read_id, version AS valid_from,
+       lead(version) OVER (PARTITION BY row_key ORDER BY version) AS valid_to, mutation, quality, date
+FROM changes"""
+
 READ_LOOKUP_SQL = (
     SERVING_SCAN_SQL_CTE
     + "SELECT * FROM served WHERE read_id IN (SELECT read_id FROM read_manifest WHERE read_id IS NOT NULL)"

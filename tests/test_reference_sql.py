@@ -45,6 +45,8 @@ CASES = {
     "priority_alerts": (serving.priority_alerts, serving.PRIORITY_ALERTS_SQL),
     "dashboard_refresh": (serving.dashboard_refresh, serving.DASHBOARD_REFRESH_SQL),
     "retracted_findings": (serving.retracted_findings, serving.RETRACTED_FINDINGS_SQL),
+    "serving_history": (serving.serving_history, serving.SERVING_HISTORY_SQL),
+    "manifest_proposals": (cohort.manifest_proposals, cohort.MANIFEST_PROPOSALS_SQL),
     "read_lookup": (serving.read_lookup, serving.READ_LOOKUP_SQL),
     "served_mutation_counts": (serving.served_mutation_counts, serving.SERVED_MUTATION_COUNTS_SQL),
     "serving_rebuild": (serving.serving_rebuild, serving.SERVING_REBUILD_SQL),
