@@ -25,12 +25,12 @@ def plain_records(text):
 def test_records_are_found_wherever_they_stand(spark):
     # Made-up payloads, most of them damaged on purpose.
     good = "@a 1:x\nACGT\n+\nIIII"
-    texts = [None, "", good, good + "\n", f"{good}\n{good}", good.replace("\n", "\r\n"), "junk\n" + good, " b\nacgn\n+b\n5555\n@c\nAC\n+\nII", "@a\nACGT\n+\nIII", "@a\nACXT\n+\nIIII", "\n\n\n\n"]
+    texts = [None, "", good, good + "\n", f"{good}\n{good.replace('@a', '@z')}", f"{good}\n{good}", good.replace("\n", "\r\n"), "junk\n" + good, " b\nacgn\n+b\n5555\n@c\nAC\n+\nII", "@a\nACGT\n+\nIII", "@a\nACXT\n+\nIIII", "\n\n\n\n"]
     rows = [("t", 0, i, datetime(2026, 3, 2), text) for i, text in enumerate(texts)]
     found = qc.find_records(spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, raw_fastq string"))
     assert {row.offset: [tuple(record) for record in row.records or []] for row in found.collect()} == {i: plain_records(text) for i, text in enumerate(texts)}
     repaired = {(row.offset, row.record_no) for row in qc.repair_reads(found).collect()}
-    assert repaired == {(4, 2), (5, 1), (6, 1), (7, 2)}
+    assert repaired == {(4, 2), (6, 1), (7, 1), (8, 2)}
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
