@@ -140,6 +140,21 @@ def test_stream_batch_latency_reads_the_whole_export(spark, export):
     assert totals == {"lake": export.count(), "serving": export.count()}
 
 
+def test_small_batches_are_split_by_the_cluster_not_by_shuffle_partitions(spark, export, scratch_dir):
+    export.repartition(2).write.parquet(f"{scratch_dir}/read_messages.parquet")
+    name, tasks = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(tasks + 5))
+    try:
+        folder, _, (to_lake, _) = streams._run_read_qc(spark, scratch_dir, "small_batches", max_files_per_trigger=1)
+        assert spark.conf.get(name) == str(tasks + 5)
+    finally:
+        spark.conf.set(name, before)
+    assert {state["numShufflePartitions"] for p in to_lake.recentProgress for state in p["stateOperators"]} == {tasks}
+    expected = qc_transform(export).dropDuplicates(MESSAGE_KEY).select(*LAKE_COLUMNS)
+    assert_same_rows(spark_rows(lake.read_lake(spark, f"{folder}/lake")), spark_rows(expected))
+
+
 def test_kafka_options_split_and_limit_only_when_asked():
     plain = bus.kafka_source_options("broker:9092", "reads")
     assert plain == {
