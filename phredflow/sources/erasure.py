@@ -25,13 +25,32 @@ def reads_of(manifest: DataFrame, patient_ids: Iterable[int]) -> DataFrame:
     return wanted.where("line != ''").distinct()
 
 
+# A line is common if at least one in so many lines is equal to it.
+COMMON_LINE = 1000
+
+
+def lines_among(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of `lines` whose `line` is wanted, however many rows share a line.
+
+    A join gathers equal lines in one task, and nearly every message has the line '+'. So the few
+    common lines are looked up once each, and their rows need no join. Which lines count as common
+    changes the work, not the result.
+    """
+    line = F.col("line")
+    found = lines.agg(F.count("line"), F.expr(f"approx_top_k(line, {COMMON_LINE}, {10 * COMMON_LINE})")).first()
+    common = [top["item"] for top in found[1] or [] if top["count"] * COMMON_LINE >= found[0]]
+    wanted_common = [row.line for row in wanted.where(line.isin(common)).distinct().collect()]
+    rare = lines.where(~line.isin(common)).join(wanted, "line", "left_semi")
+    return rare.unionByName(lines.where(line.isin(wanted_common))) if wanted_common else rare
+
+
 def _messages_with(archive: DataFrame, wanted: DataFrame) -> DataFrame:
     """Archived messages, and their files, that name a wanted read in any of their lines."""
     # Lines longer than every wanted id, as most bases and qualities are, need no lookup.
     longest = wanted.agg(F.max(F.length("line"))).first()[0] or 0
     lines = archive.select(*MESSAGE_KEY, "file", F.explode(payload_lines(F.col("raw_fastq"))).alias("line"))
     named = lines.withColumn("line", plain_read_id(F.col("line"))).where(F.length("line") <= longest)
-    return named.join(wanted, "line", "left_semi").select(*MESSAGE_KEY, "file").distinct()
+    return lines_among(named, wanted).select(*MESSAGE_KEY, "file").distinct()
 
 
 def erase_reads(spark: SparkSession, wanted: DataFrame, archive: RevisedTable, lake: RevisedTable, serving: ServingTable) -> int:

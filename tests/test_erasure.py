@@ -8,7 +8,7 @@ from phredflow import schemas
 from phredflow.operators.qc import qc_transform
 from phredflow.schemas import MESSAGE_KEY
 from phredflow.sources import lake
-from phredflow.sources.erasure import erase_reads, reads_of, stored_messages
+from phredflow.sources.erasure import erase_reads, lines_among, reads_of, stored_messages
 from phredflow.sources.serving_store import ServingTable
 
 # Made-up messages: header, whether a second record of another read follows it, and the day.
@@ -56,6 +56,20 @@ def test_erased_reads_leave_every_store(spark, stores):
     assert revisions == ([len(table.revisions(spark)) for table in (archive, reads)], serving.current_snapshot(spark))
 
 
+def test_common_lines_are_found_without_gathering_them_in_one_task(spark):
+    lines = spark.range(0, 8000, 1, 8).selectExpr("id", "CASE WHEN id % 2 = 0 THEN '+' WHEN id % 4 = 1 THEN 'N' ELSE concat('r', id) END AS line")
+    wanted = spark.createDataFrame([("+",), ("r3",), ("r7999",), ("r1",)], "line string")
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        found = lines_among(lines, wanted).selectExpr("id", "line", "spark_partition_id() AS task").collect()
+    finally:
+        spark.conf.set(name, before)
+    assert sorted(row.id for row in found) == sorted([*range(0, 8000, 2), 3, 7999])
+    assert len({row.task for row in found if row.line == "+"}) == 8
+
+
 def test_reads_without_a_patient_erase_nothing(spark, stores):
     nobody = reads_of(spark.createDataFrame([("@a1 x", 1)], schemas.READ_MANIFEST), [7])
     assert erase_reads(spark, nobody, *stores) == 0
