@@ -104,8 +104,7 @@ class QualityModel:
     share: float
 
     def project(self, counts: np.ndarray) -> np.ndarray:
-        vectors = _weighted(counts, self.weights) @ self.axes
-        return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+        return _unit(_weighted(counts, self.weights) @ self.axes)
 
     def score(self, counts: np.ndarray) -> np.ndarray:
         """Share of label 1 among the nearest labelled texts, weighted by cosine."""
@@ -118,10 +117,14 @@ class QualityModel:
         return np.where(total > 1e-9, (weight * self.labels[nearest]).sum(1) / np.maximum(total, 1e-9), self.share).clip(0, 1)
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+
+
 def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     weighted = np.sqrt(counts)
     weighted *= weights.astype(np.float32)
-    return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-9)
+    return _unit(weighted)
 
 
 def _texts_with_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,13 +138,16 @@ def _texts_with_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _term_counts(batches: Iterable[pa.RecordBatch], terms: dict[str, int]) -> Iterator[pa.RecordBatch]:
+    """The places and counts of the terms that each text has."""
     counter = TermCounter(terms)
     for batch in slices(batches):
         for start in range(0, len(batch), 1000):
             part = batch.slice(start, 1000)
             counts = counter(part["text"])
-            bounds = pa.array(np.arange(len(part) + 1, dtype=np.int32) * len(terms))
-            yield pa.RecordBatch.from_arrays([part["doc_id"], part["quality"], pa.ListArray.from_arrays(bounds, pa.array(counts.ravel()))], ["doc_id", "quality", "counts"])
+            row, places = np.nonzero(counts)
+            bounds = pa.array(np.searchsorted(row, np.arange(len(part) + 1)).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(bounds, pa.array(flat)) for flat in (places.astype(np.int32), counts[row, places])]
+            yield pa.RecordBatch.from_arrays([part["doc_id"], part["quality"], *lists], ["doc_id", "quality", "places", "counts"])
 
 
 def _leading_axes(rows: np.ndarray, n: int) -> np.ndarray:
@@ -157,7 +163,8 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, sample: int = SAM
     """Learn from at most ``sample`` documents of each value of ``labels.quality``.
 
     Spark picks the terms that most of these texts have and counts them in each. The driver gets
-    the counts, a row of fixed width for each text, whose leading singular vectors span the latent space.
+    the counts of the terms that each text has. It holds them as one matrix, weighted in place, whose
+    leading singular vectors span the latent space.
     """
     chosen = F.broadcast(labelled_sample(labels.where("quality in (0, 1)"), "quality", sample))
     texts = documents.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "text", F.col("quality").cast("int").alias("quality"))
@@ -166,15 +173,18 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, sample: int = SAM
     picked = [row.term for row in seen.orderBy(F.desc("n"), "term").limit(TERMS - 1).collect()] + ["again"]
     terms = {term: i for i, term in enumerate(picked)}
     kind = texts.schema["doc_id"].dataType.simpleString()
-    rows = texts.mapInArrow(partial(_term_counts, terms=terms), f"doc_id {kind}, quality int, counts array<float>").toArrow().sort_by("doc_id")
+    rows = texts.mapInArrow(partial(_term_counts, terms=terms), f"doc_id {kind}, quality int, places array<int>, counts array<float>").toArrow().sort_by("doc_id")
     quality = rows["quality"].to_numpy().astype(np.float64)
     if not len(quality):
         return QualityModel(terms, np.ones(len(terms)), np.zeros((len(terms), 0), np.float32), np.zeros((0, 0)), quality, 0.5)
-    counts = rows["counts"].combine_chunks().flatten().to_numpy().reshape(len(rows), len(terms))
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 0.1
-    model = QualityModel(terms, weights, _leading_axes(_weighted(counts, weights), DIMENSIONS), np.zeros((0, DIMENSIONS)), quality, float(quality.mean()))
-    model.vectors = model.project(counts)
-    return model
+    places = pc.list_flatten(rows["places"]).to_numpy()
+    weights = np.log((1 + len(rows)) / (1 + np.bincount(places, minlength=len(terms)))) + 0.1
+    texts_terms = np.zeros((len(rows), len(terms)), np.float32)
+    texts_terms[pc.list_parent_indices(rows["places"]).to_numpy(), places] = pc.list_flatten(rows["counts"]).to_numpy()
+    for start in range(0, len(rows), 100):
+        texts_terms[start : start + 100] = _weighted(texts_terms[start : start + 100], weights)
+    axes = _leading_axes(texts_terms, DIMENSIONS)
+    return QualityModel(terms, weights, axes, _unit(texts_terms @ axes), quality, float(quality.mean()))
 
 
 def _score(batches: Iterable[pa.RecordBatch], model: QualityModel) -> Iterator[pa.RecordBatch]:

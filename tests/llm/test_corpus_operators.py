@@ -257,6 +257,16 @@ def test_language_of_held_out_texts(spark):
     assert got[500].lang_pred == got[501].lang_pred == "und"
 
 
+def test_term_counts_hold_only_the_terms_of_each_text():
+    import pyarrow as pa
+
+    terms = {"again": 0, "good": 1, "text": 2} | {f"other {i}": i for i in range(3, 4000)}
+    texts = pa.RecordBatch.from_pydict({"doc_id": [1, 2, 3], "text": ["good text text", None, "Text good good good"], "quality": [1, 0, 1]})
+    (counts,) = quality._term_counts([texts], terms)
+    assert counts["places"].to_pylist() == [[0, 1, 2], [], [0, 1, 2]]
+    assert counts["counts"].to_pylist() == [[1, 1, 1], [], [2, 1, 1]]
+
+
 def test_quality_of_held_out_texts(spark):
     rows = [(i, prose(i, 80) if i % 3 else prose(i, 80).upper().replace(" ", "!! "), int(i % 3 > 0)) for i in range(150)]
     table = spark.createDataFrame([*rows, (500, "", None), (501, None, None)], "doc_id long, text string, quality int")
